@@ -144,7 +144,8 @@ def image_records(pages: DataFrame) -> DataFrame:
 def link_records(pages: DataFrame) -> DataFrame:
     """Every anchor href of every page made absolute, in document order, duplicates kept."""
     x = extract_fields(pages, P.LINKS)
-    return x.select("response_id", F.col("url").alias("src_url"), F.posexplode("hrefs").alias("pos", "url"))
+    keep = [c for c in x.columns if c not in ("url", "hrefs")]
+    return x.select(*keep, F.col("url").alias("src_url"), F.posexplode("hrefs").alias("pos", "url"))
 
 
 # JSON API bodies.
