@@ -241,3 +241,22 @@ def approx_distinct_link_targets(spark: SparkSession, data_dir: str, rsd: float
     return links.groupBy(host(F.col("src_url")).alias("src_host")).agg(
         F.approx_count_distinct("url", rsd).alias("targets"))
 
+
+
+# Q&A API request templates: text before and after the record key.
+ANSWERS_API = ("https://ask.example.org/api/v4/questions/", "/answers?limit=20&offset=0")
+MEMBER_LISTS_API = ("https://ask.example.org/api/v4/members/", "?offset=0&limit=20")
+MEMBER_LISTS = ("followers", "followees")
+
+
+def expand_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API follow-up requests: the first answer page per question, follower and followee lists per user."""
+    from crawlkit.plans.records import build_questions, build_users
+    qs = build_questions(spark, data_dir).select(F.col("question_id").cast("string").alias("source"))
+    answers = qs.select("source", F.lit("answers").alias("kind"),
+                        F.concat(F.lit(ANSWERS_API[0]), F.col("source"), F.lit(ANSWERS_API[1])).alias("url"))
+    users = build_users(spark, data_dir).select(F.col("url_token").alias("source"))
+    lists = users.select("source", F.explode(F.array(*[F.lit(k) for k in MEMBER_LISTS])).alias("kind"))
+    lists = lists.select("source", "kind", F.concat(F.lit(MEMBER_LISTS_API[0]), F.col("source"), F.lit("/"),
+                                                    F.col("kind"), F.lit(MEMBER_LISTS_API[1])).alias("url"))
+    return answers.unionByName(lists).distinct()

@@ -136,7 +136,7 @@ def asset_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_image_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's stored cover path: the latest successful store of its last cover URL."""
     a = PR.build_articles(spark, data_dir).select(
-        "url_object_id", F.element_at(F.col("front_image_url"), -1).alias("image_url"))
+        "url_object_id", F.try_element_at(F.col("front_image_url"), F.lit(-1)).alias("image_url"))
     assets = read_table(spark, data_dir, "asset_results").filter(
         F.coalesce(F.col("ok"), F.lit(False)) & F.col("path").isNotNull())
     stored = assets.groupBy("url").agg(F.max_by("path", F.struct("stored_at", "path")).alias("front_image_path"))

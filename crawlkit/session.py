@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     # Page bodies can be 100 KB and more; keep Arrow batches to the HTML pass small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
