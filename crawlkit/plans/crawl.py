@@ -260,3 +260,16 @@ def expand_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = lists.select("source", "kind", F.concat(F.lit(MEMBER_LISTS_API[0]), F.col("source"), F.lit("/"),
                                                     F.col("kind"), F.lit(MEMBER_LISTS_API[1])).alias("url"))
     return answers.unionByName(lists).distinct()
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+SEED_FRONTIER_SQL = "SELECT url, route, 0 AS depth, dont_filter FROM start_urls"
+
+DEDUP_REQUESTS_SQL = """
+WITH u AS (SELECT split_part(url, '#', 1) AS nf, seen_at FROM seen_requests),
+c AS (SELECT CASE WHEN position('?' IN nf) > 0
+                  THEN split_part(nf, '?', 1) || '?' ||
+                       array_to_string(list_sort(string_split(substr(nf, position('?' IN nf) + 1), '&')), '&')
+                  ELSE nf END AS canonical_url, seen_at FROM u)
+SELECT canonical_url, timezone('UTC', min(seen_at)) AS first_seen_at, count(*) AS n FROM c GROUP BY 1
+"""

@@ -74,3 +74,14 @@ def page_range_seeds(spark: SparkSession, data_dir: str, template: str = "https:
             F.max(F.regexp_extract("url", r"/([0-9]+)$", 1).try_cast("int")).alias("m")).first()["m"]
         end = (top or 0) + 1
     return seeds(spark, template, end)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+ENDPOINT_HEALTH_SUMMARY_SQL = """
+SELECT ip, port, count(*) AS checks,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 300) AS healthy,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 300) / count(*) AS rate,
+       timezone('UTC', max(checked_at)) AS last_checked_at,
+       arg_max_null(status, (checked_at, check_id)) AS last_status
+FROM endpoint_checks GROUP BY ip, port
+"""

@@ -129,3 +129,18 @@ def write_collections(spark: SparkSession, data_dir: str, out_dir: str | None =
     PR.endpoint_rows(spark, data_dir).select("response_id", "ip", "port", "proxy_type", "speed") \
         .write.mode("append").format(fmt).save(run.path("endpoints"))
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the URL stores.
+KEEP_FIRST_BY_URL_SQL = """
+SELECT url, response_id, timezone('UTC', fetched_at) AS fetched_at, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, response_id) AS rn
+  FROM captures WHERE status BETWEEN 200 AND 299 AND body IS NOT NULL) WHERE rn = 1
+"""
+
+KEEP_LATEST_BY_URL_SQL = """
+SELECT url, response_id, timezone('UTC', fetched_at) AS fetched_at, body, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, response_id DESC) AS rn,
+         count(DISTINCT response_id) OVER (PARTITION BY url) AS versions
+  FROM captures WHERE status BETWEEN 200 AND 299 AND body IS NOT NULL) WHERE rn = 1
+"""

@@ -149,3 +149,44 @@ def scan_collection(spark: SparkSession, data_dir: str, path: str | None = None,
     if path is None:
         return ingest_captures(spark, data_dir)
     return spark.read.format(fmt).load(path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the reports above.
+URL_ID_SQL = "SELECT DISTINCT url, md5(url) AS url_object_id FROM captures"
+
+CRAWL_STATUS_BY_ROUTE_DAY_SQL = """
+WITH c AS (SELECT DISTINCT ON (response_id) * FROM captures)
+SELECT route, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+       count(*) AS captures, count(DISTINCT url) AS urls,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS ok,
+       count(*) FILTER (WHERE status IS NULL OR status NOT BETWEEN 200 AND 299) AS errors,
+       coalesce(sum(length(body)), 0) AS body_chars
+FROM c GROUP BY ALL
+"""
+
+FAILED_URL_STATS_SQL = """
+SELECT count(DISTINCT response_id) AS failed_count,
+       CASE WHEN count(*) > 0 THEN string_agg(DISTINCT url, ',' ORDER BY url) END AS failed_urls
+FROM captures WHERE status = 404
+"""
+
+REJECTS_REPORT_SQL = """
+WITH c AS (SELECT DISTINCT ON (response_id) * FROM captures),
+r AS (
+  SELECT route, CASE
+    WHEN route IS NULL THEN 'no_route'
+    WHEN status IS NULL OR status NOT BETWEEN 200 AND 299 THEN 'bad_status'
+    WHEN body IS NULL OR trim(body, E' \\t\\n\\r\\x0b\\x0c') = '' THEN 'no_body'
+    WHEN route IN ('answers', 'followers', 'profile')
+         AND NOT (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) THEN 'unparseable'
+  END AS reason
+  FROM c)
+SELECT route, reason, count(*) AS n FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+INGEST_CAPTURES_SQL = """
+SELECT response_id, url, request_url, route, status, body, timezone('UTC', fetched_at) AS fetched_at
+FROM (SELECT DISTINCT ON (response_id) * FROM captures)
+WHERE route IS NOT NULL AND status BETWEEN 200 AND 299 AND body IS NOT NULL
+  AND trim(body, E' \\t\\n\\r\\x0b\\x0c') <> ''
+"""
