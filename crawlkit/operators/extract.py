@@ -12,11 +12,16 @@ and filter the capture table before calling this.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from crawlkit.functions import html
 from crawlkit.functions.html import Field, Scope, batch_extractor, ddl_type
 
+# Ship the selector code with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(html)
+
 
 def _spark_type(item) -> T.DataType:
     return T._parse_datatype_string(ddl_type(item))
