@@ -19,10 +19,15 @@ DEFAULT_USER = "lantern-moth"
 
 
 def html_pages(spark: SparkSession, data_dir: str, routes: tuple[str, ...] | None = None) -> DataFrame:
-    """Usable HTML captures: every route but the JSON API ones (a capture without route is skipped)."""
+    """Usable captures of ``routes``, or without ``routes`` every usable capture not of a JSON API route.
+
+    A capture without a route is not an API response, so it counts as HTML;
+    if its body is JSON after all it simply has no anchors.
+    """
     df = read_captures(spark, data_dir)
     cond = df["status"].between(200, 299) & df["body"].isNotNull()
-    cond = cond & (df["route"].isin(*routes) if routes else ~df["route"].isin(*JSON_ROUTES))
+    cond = cond & (df["route"].isin(*routes) if routes
+                   else df["route"].isNull() | ~df["route"].isin(*JSON_ROUTES))
     return df.filter(cond).select("response_id", "url", "fetched_at", "route", "body")
 
 

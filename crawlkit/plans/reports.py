@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlkit.functions import text as C
 from crawlkit.functions.urls import url_id as md5_id
+from crawlkit.operators.merge import keep_latest_by_key
 from crawlkit.operators.records import is_json_object
 from crawlkit.plans import records as PR
 from crawlkit.plans.run import Run
@@ -144,6 +145,26 @@ def attach_image_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("url_object_id", "front_image_path")
 
 
+def answer_stats_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question: distinct answers, total and best votes, total comments and the latest answer update.
+
+    Answers are first reduced to their latest version, so an answer captured
+    on several pages counts once with its newest figures.  Both steps are
+    hash aggregations with map-side combining, so a question with very many
+    answers is never gathered into one task.
+    """
+    latest = keep_latest_by_key(PR.answer_versions(spark, data_dir), ["answer_id"],
+                                ["question_id", "voteup_count", "comments_count", "updated_time"],
+                                order=("fetched_at", "response_id", "pos"))
+    return latest.filter(F.col("question_id").isNotNull()).groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.sum("voteup_count").cast("long").alias("votes"),
+        F.max("voteup_count").alias("top_votes"),
+        F.sum("comments_count").cast("long").alias("comments"),
+        F.max("updated_time").alias("last_updated"),
+    )
+
+
 def scan_collection(spark: SparkSession, data_dir: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a stored collection back; without ``path`` the clean response table of an ingest run."""
     if path is None:
@@ -190,3 +211,28 @@ FROM (SELECT DISTINCT ON (response_id) * FROM captures)
 WHERE route IS NOT NULL AND status BETWEEN 200 AND 299 AND body IS NOT NULL
   AND trim(body, E' \\t\\n\\r\\x0b\\x0c') <> ''
 """
+
+ANSWER_STATS_BY_QUESTION_SQL = """
+WITH v AS (
+  SELECT j.response_id, j.fetched_at, a.pos, a.value AS a
+  FROM (SELECT DISTINCT ON (response_id) response_id, fetched_at, body FROM captures
+        WHERE route = 'answers' AND status BETWEEN 200 AND 299 AND body IS NOT NULL
+          AND json_valid(body) AND json_type(body) = 'OBJECT') j,
+       LATERAL (SELECT generate_subscripts(CAST(json_extract(j.body, '$.data') AS JSON[]), 1) - 1 AS pos,
+                       unnest(CAST(json_extract(j.body, '$.data') AS JSON[])) AS value) a
+),
+r AS (
+  SELECT CAST(a->>'id' AS BIGINT) AS answer_id, CAST(a->'question'->>'id' AS BIGINT) AS question_id,
+         CAST(a->>'voteup_count' AS BIGINT) AS voteup_count, CAST(a->>'comment_count' AS BIGINT) AS comments_count,
+         to_timestamp(CAST(a->>'updated_time' AS BIGINT)) AS updated_time, fetched_at, response_id, pos
+  FROM v WHERE a->>'id' IS NOT NULL
+),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY answer_id
+                                              ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn FROM r)
+  WHERE rn = 1
+)
+SELECT question_id, count(*) AS answers, sum(voteup_count) AS votes, max(voteup_count) AS top_votes,
+       sum(comments_count) AS comments, timezone('UTC', max(updated_time)) AS last_updated
+FROM latest WHERE question_id IS NOT NULL GROUP BY question_id
+"""

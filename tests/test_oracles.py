@@ -19,6 +19,7 @@ CASES = {
     "seed_frontier": (crawl.seed_frontier, crawl.SEED_FRONTIER_SQL),
     "dedup_requests": (crawl.dedup_requests, crawl.DEDUP_REQUESTS_SQL),
     "endpoint_health_summary": (endpoints.endpoint_health_summary, endpoints.ENDPOINT_HEALTH_SUMMARY_SQL),
+    "answer_stats_by_question": (reports.answer_stats_by_question, reports.ANSWER_STATS_BY_QUESTION_SQL),
 }
 TABLES = ("captures", "seen_requests", "start_urls", "endpoint_checks")
 
@@ -56,7 +57,8 @@ def test_query_matches_sql(spark, data_root, name, sf):
 
 def test_odd_tables(spark, data_root):
     d = f"{data_root}/odd"
-    for name in ("crawl_status_by_route_day", "rejects_report", "keep_latest_by_key", "dedup_requests"):
+    for name in ("crawl_status_by_route_day", "rejects_report", "keep_latest_by_key", "dedup_requests",
+                 "answer_stats_by_question"):
         fn, sql = CASES[name]
         got = sorted((tuple(norm(v) for v in r) for r in fn(spark, d).collect()), key=key)
         con = duckdb.connect()
