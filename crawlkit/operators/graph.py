@@ -3,15 +3,15 @@
 Recursive SQL cannot drop visited nodes, so traversal is a loop: the current
 level joins the edges, nodes already visited are removed with an anti-join,
 and the new level is written to the run folder.  Writing each level cuts the
-lineage (a lost executor recomputes one level, not the whole walk) and gives
-the stop test a cheap scan.  The edge table is hash-partitioned by source
+lineage (a lost executor recomputes one level, not the whole walk); the write
+observes its own row count, which is the stop test.  The edge table is hash-partitioned by source
 once and persisted, so each level shuffles only the small frontier side.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,8 +36,11 @@ def reachable(spark: SparkSession, edges: DataFrame, seeds: DataFrame, levels_pa
             nxt = frontier.join(e, frontier["node"] == e["src"]).select(F.col("dst").alias("node")).distinct()
             nxt = nxt.join(visited, "node", "left_anti")
             depth += 1
-            nxt.write.mode("overwrite").parquet(f"{levels_path}/depth={depth}")
-            if spark.read.schema(f"node {node_type}").parquet(f"{levels_path}/depth={depth}").limit(1).count() == 0:
+            # The write reports its own row count, so the stop test costs no extra job.
+            seen = Observation(f"level_{depth}")
+            nxt.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+                f"{levels_path}/depth={depth}")
+            if seen.get["rows"] == 0:
                 break
     finally:
         e.unpersist()
