@@ -45,3 +45,85 @@ def reachable(spark: SparkSession, edges: DataFrame, seeds: DataFrame, levels_pa
     finally:
         e.unpersist()
     return spark.read.schema(f"node {node_type}, depth int").parquet(levels_path)
+
+
+def chain_shortcuts(spark: SparkSession, chain: DataFrame, path: str, max_rounds: int | None = None) -> DataFrame:
+    """Weighted shortcut edges ``(src, dst, w)`` along a chain relation, by pointer jumping.
+
+    ``chain(src, dst)`` holds one step of a chain such as next-page links.
+    Sources with more than one distinct successor are left out, so the
+    relation is a function and each doubling round keeps at most one edge per
+    source: round ``i`` holds the step of length ``2**i`` from every node.
+    Every shortcut stands for a real walk of ``w`` steps, so adding them to a
+    graph never shortens a distance; it only lets a long chain be crossed in
+    a logarithmic number of relaxation rounds.  Each round is written to
+    ``path`` and read back.
+    """
+    step = chain.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    single = step.groupBy("src").agg(F.count(F.lit(1)).alias("_n"), F.first("dst").alias("dst")) \
+        .filter(F.col("_n") == 1).select("src", "dst", F.lit(1).alias("w"))
+    src_type = single.schema["src"].dataType.simpleString()
+    schema = f"src {src_type}, dst {src_type}, w int"
+    seen = Observation("chain_steps")
+    single.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{path}/round=0")
+    steps = seen.get["rows"]
+    # A walk longer than the number of steps repeats a node, so longer shortcuts add nothing.
+    rounds = max(0, (max(steps, 1) - 1).bit_length())
+    if max_rounds is not None:
+        rounds = min(rounds, max_rounds)
+    for i in range(1, rounds + 1):
+        prev = spark.read.schema(schema).parquet(f"{path}/round={i - 1}")
+        a, b = prev.alias("a"), prev.alias("b")
+        nxt = a.join(b, F.col("a.dst") == F.col("b.src")).select(
+            F.col("a.src").alias("src"), F.col("b.dst").alias("dst"), (F.col("a.w") + F.col("b.w")).alias("w"))
+        made = Observation(f"chain_round_{i}")
+        nxt.observe(made, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{path}/round={i}")
+        if made.get["rows"] == 0:
+            break
+    return spark.read.schema(schema + ", round int").parquet(path).select("src", "dst", "w")
+
+
+def shortest_depths(spark: SparkSession, edges: DataFrame, seeds: DataFrame, path: str,
+                    max_depth: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Exact hop distances from ``seeds`` over weighted ``edges(src, dst, w)``, each ``w >= 1``.
+
+    Frontier-based relaxation: each round joins the nodes whose distance
+    improved in the previous round with their out-edges, keeps the least
+    candidate per node and records it when it beats the best known distance.
+    With unit weights this is breadth-first search; with shortcut edges a
+    chain of length L is crossed in O(log L) rounds.  Every round's
+    improvements are written to ``path`` and the best distances are read
+    back from there, so a lost executor recomputes at most one round.
+    Returns ``(node, depth)``.
+    """
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = edges.select("src", "dst", "w").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()) \
+        .groupBy("src", "dst").agg(F.min("w").alias("w")) \
+        .repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        level0 = seeds.select(F.col("node")).filter(F.col("node").isNotNull()).distinct()
+        node_type = level0.schema["node"].dataType.simpleString()
+        schema = f"node {node_type}, depth int"
+        level0.select("node", F.lit(0).alias("depth")).write.mode("overwrite").parquet(f"{path}/round=0")
+        r = 0
+        while True:
+            frontier = spark.read.schema(schema).parquet(f"{path}/round={r}")
+            best = spark.read.schema(schema + ", round int").parquet(path).groupBy("node").agg(
+                F.min("depth").alias("best"))
+            cand = frontier.join(e, frontier["node"] == e["src"]).select(
+                F.col("dst").alias("node"), (F.col("depth") + F.col("w")).alias("depth"))
+            if max_depth is not None:
+                cand = cand.filter(F.col("depth") <= max_depth)
+            cand = cand.groupBy("node").agg(F.min("depth").alias("depth"))
+            better = cand.join(best, "node", "left").filter(
+                F.col("best").isNull() | (F.col("depth") < F.col("best"))).select("node", "depth")
+            r += 1
+            got = Observation(f"relax_round_{r}")
+            better.observe(got, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+                f"{path}/round={r}")
+            if got.get["rows"] == 0:
+                break
+    finally:
+        e.unpersist()
+    return spark.read.schema(schema + ", round int").parquet(path).groupBy("node").agg(
+        F.min("depth").alias("depth"))

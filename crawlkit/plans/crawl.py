@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlkit.functions.urls import canonical_url, host, question_pattern
 from crawlkit.operators import links as L
 from crawlkit.operators import records as R
-from crawlkit.operators.graph import reachable
+from crawlkit.operators.graph import chain_shortcuts, reachable, shortest_depths
 from crawlkit.plans.run import Run
 from crawlkit.sources.tables import JSON_ROUTES, read_captures, read_table, usable_pages
 
@@ -185,12 +185,32 @@ def page_edges(spark: SparkSession, data_dir: str, domain: str = QA_DOMAIN) -> D
     return links.select(canonical_url(F.col("src_url")).alias("src"), canonical_url(dst).alias("dst"))
 
 
+def next_page_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical (listing page, next listing page) pairs of the captured listing pages."""
+    listing = listing_pages(spark, data_dir)
+    href = F.get("next_href", 0)
+    return listing.filter(href.isNotNull() & (href != "")).select(
+        canonical_url(F.col("url")).alias("src"), canonical_url(F.get("next_abs", 0)).alias("dst"))
+
+
 def reachable_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     max_depth: int | None = None) -> DataFrame:
-    """Pages reachable from the start URLs, with their minimum depth."""
+    """Pages reachable from the start URLs, with their minimum depth.
+
+    Listing pagination makes chains as long as a listing has pages, and a
+    level-by-level walk needs one round per page.  Shortcut edges along the
+    next-page chains (each one a real path of ``w`` links, kept only where
+    every step is a followed link) let the shortest-path rounds cross a chain
+    of length L in O(log L) rounds; the depths are the same as a breadth-first
+    walk's.
+    """
     run = Run(spark, "reachable_pages", out_dir)
+    edges = run.write(page_edges(spark, data_dir).distinct(), "edges")
+    steps = next_page_steps(spark, data_dir).join(edges, ["src", "dst"], "left_semi")
+    shortcuts = chain_shortcuts(spark, steps, run.path("shortcuts"))
+    weighted = edges.select("src", "dst", F.lit(1).alias("w")).unionByName(shortcuts)
     seeds = read_table(spark, data_dir, "start_urls").select(canonical_url(F.col("url")).alias("node"))
-    found = reachable(spark, page_edges(spark, data_dir), seeds, run.path("levels"), max_depth)
+    found = shortest_depths(spark, weighted, seeds, run.path("rounds"), max_depth)
     return found.select(F.col("node").alias("url"), "depth")
 
 

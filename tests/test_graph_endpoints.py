@@ -7,7 +7,7 @@ from collections import deque
 from pyspark.sql import functions as F
 
 from crawlkit.operators import endpoints as E
-from crawlkit.operators.graph import reachable
+from crawlkit.operators.graph import chain_shortcuts, reachable, shortest_depths
 
 
 def test_reachable_matches_bfs_on_a_cyclic_graph(spark, scratch):
@@ -26,6 +26,37 @@ def test_reachable_matches_bfs_on_a_cyclic_graph(spark, scratch):
     assert got == want
 
 
+def _bfs(edges, start):
+    want, todo = {start: 0}, deque([start])
+    while todo:
+        a = todo.popleft()
+        for s, d in edges:
+            if s == a and d not in want:
+                want[d] = want[a] + 1
+                todo.append(d)
+    return want
+
+
+def test_chain_shortcuts_keep_breadth_first_depths(spark, scratch):
+    # A made-up graph: a 70-page chain with a cycle at its end, a branching step,
+    # random side links and a link that jumps into the middle of the chain.
+    rng = random.Random(5)
+    chain = [(f"p{i}", f"p{i + 1}") for i in range(70)] + [("p70", "p60"), ("p3", "q0"), ("p3", "q1")]
+    side = [(f"p{rng.randrange(71)}", f"x{rng.randrange(30)}") for _ in range(60)]
+    side += [(f"x{rng.randrange(30)}", f"x{rng.randrange(30)}") for _ in range(40)] + [("x5", "p40")]
+    edges = chain + side
+    e = spark.createDataFrame(edges, "src string, dst string")
+    steps = spark.createDataFrame(chain, "src string, dst string")
+    cuts = chain_shortcuts(spark, steps, f"{scratch}/cuts")
+    assert cuts.filter("w > 1").count() > 0
+    weighted = e.select("src", "dst", F.lit(1).alias("w")).unionByName(cuts)
+    seeds = spark.createDataFrame([("p0",)], "node string")
+    got = {r.node: r.depth for r in shortest_depths(spark, weighted, seeds, f"{scratch}/rounds").collect()}
+    assert got == _bfs(edges, "p0")
+    capped = {r.node: r.depth for r in shortest_depths(spark, weighted, seeds, f"{scratch}/capped", 9).collect()}
+    assert capped == {k: v for k, v in _bfs(edges, "p0").items() if v <= 9}
+
+
 ROWS = [("10.0.0.2", "80", "HTTP", 0.5), ("10.0.0.1", "80", "HTTP", 0.5), ("10.0.0.3", None, "HTTPS", None),
         ("10.0.0.4", "81", None, 0.1), ("10.0.0.1", "80", "HTTP", 0.5)]
 DDL = "ip string, port string, proxy_type string, speed double"
