@@ -100,12 +100,24 @@ def page_range_seeds(spark, template: str, end: int, route: str = "proxy_list")
 
 
 def unseen_requests(requests: DataFrame, seen: DataFrame, url_col: str = "url") -> DataFrame:
-    """Drop requests whose canonical URL was seen before, unless they bypass dedup; rows unchanged."""
-    seen_c = seen.select(canonical_url(F.col("url")).alias("_c")).filter(F.col("_c").isNotNull()).distinct()
+    """Drop requests whose canonical URL was seen before, unless they bypass dedup; rows unchanged.
+
+    An anti-join cannot broadcast its left side, so a small request table
+    would still shuffle the whole history of seen URLs.  When a count proves
+    the requests small, their canonical URLs are broadcast into a scan of the
+    history instead, and only the few matches take part in the anti-join;
+    otherwise both sides are shuffled on the canonical URL.
+    """
     r = requests.withColumn("_c", canonical_url(F.col(url_col)))
-    keep = r.filter(~F.coalesce(F.col("dont_filter"), F.lit(False))).join(seen_c, "_c", "left_anti")
-    bypass = r.filter(F.coalesce(F.col("dont_filter"), F.lit(False)))
-    return keep.unionByName(bypass).drop("_c")
+    bypass_flag = F.coalesce(F.col("dont_filter"), F.lit(False))
+    checked = r.filter(~bypass_flag)
+    seen_c = seen.select(canonical_url(F.col("url")).alias("_c")).filter(F.col("_c").isNotNull())
+    wanted = checked.select("_c").filter(F.col("_c").isNotNull()).distinct()
+    small = sized_broadcast(wanted)
+    if small is not wanted:
+        seen_c = seen_c.join(small, "_c", "left_semi")
+    keep = checked.join(seen_c.distinct(), "_c", "left_anti")
+    return keep.unionByName(r.filter(bypass_flag)).drop("_c")
 
 
 def dedup_requests(requests: DataFrame, url_col: str = "url", time_col: str = "seen_at",

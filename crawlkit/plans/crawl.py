@@ -298,3 +298,21 @@ c AS (SELECT CASE WHEN position('?' IN nf) > 0
                   ELSE nf END AS canonical_url, seen_at FROM u)
 SELECT canonical_url, timezone('UTC', min(seen_at)) AS first_seen_at, count(*) AS n FROM c GROUP BY 1
 """
+
+UNSEEN_REQUESTS_SQL = """
+WITH s AS (SELECT url, route, dont_filter, split_part(url, '#', 1) AS nf FROM start_urls),
+q AS (SELECT split_part(url, '#', 1) AS nf FROM seen_requests),
+sc AS (SELECT url, route, dont_filter, CASE WHEN position('?' IN nf) > 0
+         THEN split_part(nf, '?', 1) || '?' || array_to_string(list_transform(list_sort(list_transform(
+              string_split(substr(nf, position('?' IN nf) + 1), '&'),
+              lambda p: {'k': split_part(p, '=', 1), 'v': substr(p, length(split_part(p, '=', 1)) + 1), 'p': p})),
+              lambda x: x.p), '&')
+         ELSE nf END AS c FROM s),
+qc AS (SELECT DISTINCT CASE WHEN position('?' IN nf) > 0
+         THEN split_part(nf, '?', 1) || '?' || array_to_string(list_transform(list_sort(list_transform(
+              string_split(substr(nf, position('?' IN nf) + 1), '&'),
+              lambda p: {'k': split_part(p, '=', 1), 'v': substr(p, length(split_part(p, '=', 1)) + 1), 'p': p})),
+              lambda x: x.p), '&')
+         ELSE nf END AS c FROM q)
+SELECT url, route, dont_filter FROM sc WHERE dont_filter OR c NOT IN (SELECT c FROM qc WHERE c IS NOT NULL)
+"""

@@ -18,6 +18,7 @@ CASES = {
     "keep_latest_by_key": (merges.keep_latest_by_url, merges.KEEP_LATEST_BY_URL_SQL),
     "seed_frontier": (crawl.seed_frontier, crawl.SEED_FRONTIER_SQL),
     "dedup_requests": (crawl.dedup_requests, crawl.DEDUP_REQUESTS_SQL),
+    "unseen_requests": (crawl.unseen_requests, crawl.UNSEEN_REQUESTS_SQL),
     "endpoint_health_summary": (endpoints.endpoint_health_summary, endpoints.ENDPOINT_HEALTH_SUMMARY_SQL),
     "answer_stats_by_question": (reports.answer_stats_by_question, reports.ANSWER_STATS_BY_QUESTION_SQL),
 }
@@ -58,7 +59,7 @@ def test_query_matches_sql(spark, data_root, name, sf):
 def test_odd_tables(spark, data_root):
     d = f"{data_root}/odd"
     for name in ("crawl_status_by_route_day", "rejects_report", "keep_latest_by_key", "dedup_requests",
-                 "answer_stats_by_question"):
+                 "answer_stats_by_question", "unseen_requests"):
         fn, sql = CASES[name]
         got = sorted((tuple(norm(v) for v in r) for r in fn(spark, d).collect()), key=key)
         con = duckdb.connect()
