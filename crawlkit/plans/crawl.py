@@ -316,3 +316,38 @@ qc AS (SELECT DISTINCT CASE WHEN position('?' IN nf) > 0
          ELSE nf END AS c FROM q)
 SELECT url, route, dont_filter FROM sc WHERE dont_filter OR c NOT IN (SELECT c FROM qc WHERE c IS NOT NULL)
 """
+
+# Distinct follow edges of usable follower and followee list pages that are JSON objects.
+FOLLOW_EDGES_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (response_id) response_id,
+         regexp_extract(url, '/members/([^/?#]+)/(followers|followees)', 1) AS owner,
+         regexp_extract(url, '/members/([^/?#]+)/(followers|followees)', 2) AS direction, body
+  FROM captures
+  WHERE route = 'followers' AND status BETWEEN 200 AND 299 AND body IS NOT NULL
+    AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
+e AS (SELECT owner, direction, unnest(TRY_CAST(json_extract(body, '$.data') AS JSON[])) AS el FROM p),
+t AS (SELECT owner, direction, el->>'url_token' AS token FROM e)
+SELECT DISTINCT CASE WHEN direction = 'followers' THEN token ELSE owner END AS follower,
+                CASE WHEN direction = 'followers' THEN owner ELSE token END AS followee
+FROM t WHERE owner <> '' AND token IS NOT NULL AND token <> ''
+"""
+
+FOLLOW_DEGREES_SQL = f"""
+WITH e AS ({FOLLOW_EDGES_SQL}),
+ends AS (SELECT followee AS url_token, 1 AS a, 0 AS b FROM e UNION ALL SELECT follower, 0, 1 FROM e)
+SELECT url_token, sum(a) AS followers, sum(b) AS following FROM ends GROUP BY url_token
+"""
+
+NEXT_PAGE_JSON_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (response_id) response_id, route,
+         CASE WHEN json_valid(body) THEN body->'paging'->>'next' END AS next_url,
+         CASE WHEN json_valid(body) THEN TRY_CAST(body->'paging'->>'is_end' AS BOOLEAN) END AS is_end
+  FROM captures
+  WHERE route IN ('answers', 'followers') AND status BETWEEN 200 AND 299 AND body IS NOT NULL
+    AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
+SELECT response_id, route, next_url FROM p
+WHERE next_url IS NOT NULL
+  AND CASE WHEN route = 'answers' THEN NOT coalesce(is_end, false) ELSE coalesce(is_end = false, false) END
+"""

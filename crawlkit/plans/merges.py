@@ -144,3 +144,15 @@ SELECT url, response_id, timezone('UTC', fetched_at) AS fetched_at, body, versio
          count(DISTINCT response_id) OVER (PARTITION BY url) AS versions
   FROM captures WHERE status BETWEEN 200 AND 299 AND body IS NOT NULL) WHERE rn = 1
 """
+
+UPSERT_ANSWERS_SQL = f"""
+WITH v AS ({PR.ANSWER_ROWS_SQL})
+SELECT f.answer_id, f.url, f.question_id, f.author_id, f.created_time, f.crawl_time,
+       l.content, l.comments_count, l.voteup_count, l.updated_time
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY answer_id
+                                                  ORDER BY fetched_at, response_id, pos) AS rn FROM v)
+      WHERE rn = 1) f
+JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY answer_id
+                                                  ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn
+                     FROM v) WHERE rn = 1) l USING (answer_id)
+"""

@@ -155,3 +155,33 @@ def endpoint_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Endpoint rows of every usable proxy list capture, once per capture (no store written)."""
     rows = R.endpoint_records(usable_pages(spark, data_dir, ("proxy_list",)))
     return rows.dropDuplicates(["response_id", "row_pos"])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+# One row per answer element of every usable answer page that is a JSON object.
+ANSWER_ROWS_SQL = """
+SELECT CAST(a->>'id' AS BIGINT) AS answer_id, a->>'url' AS url,
+       CAST(a->'question'->>'id' AS BIGINT) AS question_id, a->'author'->>'id' AS author_id,
+       a->>'content' AS content, CAST(a->>'voteup_count' AS BIGINT) AS voteup_count,
+       CAST(a->>'comment_count' AS BIGINT) AS comments_count,
+       timezone('UTC', to_timestamp(CAST(a->>'created_time' AS BIGINT))) AS created_time,
+       timezone('UTC', to_timestamp(CAST(a->>'updated_time' AS BIGINT))) AS updated_time,
+       date_trunc('second', timezone('UTC', fetched_at)) AS crawl_time, fetched_at, response_id, pos
+FROM (
+  SELECT j.response_id, j.fetched_at, u.pos, u.a
+  FROM (SELECT DISTINCT ON (response_id) response_id, fetched_at, body FROM captures
+        WHERE route = 'answers' AND status BETWEEN 200 AND 299 AND body IS NOT NULL
+          AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) j,
+       LATERAL (SELECT generate_subscripts(TRY_CAST(json_extract(j.body, '$.data') AS JSON[]), 1) - 1 AS pos,
+                       unnest(TRY_CAST(json_extract(j.body, '$.data') AS JSON[])) AS a) u
+) WHERE a->>'id' IS NOT NULL
+"""
+
+BUILD_ANSWERS_SQL = f"""
+SELECT answer_id, url, question_id, author_id, content, voteup_count, comments_count,
+       created_time, updated_time, crawl_time
+FROM (SELECT *, row_number() OVER (PARTITION BY answer_id
+                                   ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn
+      FROM ({ANSWER_ROWS_SQL}))
+WHERE rn = 1
+"""

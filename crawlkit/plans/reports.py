@@ -236,3 +236,9 @@ SELECT question_id, count(*) AS answers, sum(voteup_count) AS votes, max(voteup_
        sum(comments_count) AS comments, timezone('UTC', max(updated_time)) AS last_updated
 FROM latest WHERE question_id IS NOT NULL GROUP BY question_id
 """
+
+FORMAT_TIMES_SQL = f"""
+SELECT answer_id, strftime(created_time, '%Y-%m-%d %H:%M:%S') AS created_text,
+       strftime(updated_time, '%Y-%m-%d %H:%M:%S') AS updated_text
+FROM ({PR.BUILD_ANSWERS_SQL})
+"""

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from crawlkit.plans import crawl, endpoints, merges, reports
+from crawlkit.plans import crawl, endpoints, merges, records, reports
 
 CASES = {
     "url_id": (reports.url_id, reports.URL_ID_SQL),
@@ -19,6 +19,12 @@ CASES = {
     "seed_frontier": (crawl.seed_frontier, crawl.SEED_FRONTIER_SQL),
     "dedup_requests": (crawl.dedup_requests, crawl.DEDUP_REQUESTS_SQL),
     "unseen_requests": (crawl.unseen_requests, crawl.UNSEEN_REQUESTS_SQL),
+    "build_answers": (records.build_answers, records.BUILD_ANSWERS_SQL),
+    "upsert_answers": (merges.upsert_answers, merges.UPSERT_ANSWERS_SQL),
+    "format_times": (reports.format_times, reports.FORMAT_TIMES_SQL),
+    "build_follow_graph": (crawl.build_follow_graph, crawl.FOLLOW_EDGES_SQL),
+    "follow_degrees": (crawl.follow_degrees, crawl.FOLLOW_DEGREES_SQL),
+    "next_page_json": (crawl.next_page_json, crawl.NEXT_PAGE_JSON_SQL),
     "endpoint_health_summary": (endpoints.endpoint_health_summary, endpoints.ENDPOINT_HEALTH_SUMMARY_SQL),
     "answer_stats_by_question": (reports.answer_stats_by_question, reports.ANSWER_STATS_BY_QUESTION_SQL),
 }
@@ -59,7 +65,8 @@ def test_query_matches_sql(spark, data_root, name, sf):
 def test_odd_tables(spark, data_root):
     d = f"{data_root}/odd"
     for name in ("crawl_status_by_route_day", "rejects_report", "keep_latest_by_key", "dedup_requests",
-                 "answer_stats_by_question", "unseen_requests"):
+                 "answer_stats_by_question", "unseen_requests", "build_answers", "upsert_answers",
+                 "format_times", "build_follow_graph", "follow_degrees", "next_page_json"):
         fn, sql = CASES[name]
         got = sorted((tuple(norm(v) for v in r) for r in fn(spark, d).collect()), key=key)
         con = duckdb.connect()
