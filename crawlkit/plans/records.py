@@ -185,3 +185,34 @@ FROM (SELECT *, row_number() OVER (PARTITION BY answer_id
       FROM ({ANSWER_ROWS_SQL}))
 WHERE rn = 1
 """
+
+# Profile fields of the latest usable profile capture per url_token; nested values as compact JSON text.
+BUILD_USERS_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (response_id) response_id, fetched_at, body FROM captures
+  WHERE route = 'profile' AND status BETWEEN 200 AND 299 AND body IS NOT NULL
+    AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
+u AS (
+  SELECT response_id, fetched_at, body->>'url_token' AS url_token,
+         coalesce(body->>'name', '') AS name, coalesce(body->>'headline', '') AS headline,
+         coalesce(body->>'description', '') AS description, coalesce(body->>'user_type', '') AS user_type,
+         coalesce(body->>'avatar_url', '') AS avatar_url,
+         CAST(body->>'answer_count' AS BIGINT) AS answer_count,
+         CAST(body->>'articles_count' AS BIGINT) AS articles_count,
+         CAST(body->>'follower_count' AS BIGINT) AS follower_count,
+         CAST(body->>'following_count' AS BIGINT) AS following_count,
+         CAST(body->>'voteup_count' AS BIGINT) AS voteup_count,
+         CAST(body->>'thanked_count' AS BIGINT) AS thanked_count,
+         CAST(body->>'favorited_count' AS BIGINT) AS favorited_count,
+         CAST(nullif(body->'educations', 'null'::JSON) AS VARCHAR) AS educations,
+         CAST(nullif(body->'locations', 'null'::JSON) AS VARCHAR) AS locations,
+         CAST(nullif(body->'employments', 'null'::JSON) AS VARCHAR) AS employments,
+         CAST(nullif(body->'business', 'null'::JSON) AS VARCHAR) AS business
+  FROM p)
+SELECT url_token, name, headline, description, user_type, avatar_url, answer_count, articles_count,
+       follower_count, following_count, voteup_count, thanked_count, favorited_count,
+       educations, locations, employments, business
+FROM (SELECT *, row_number() OVER (PARTITION BY url_token ORDER BY fetched_at DESC, response_id DESC) AS rn
+      FROM u WHERE url_token IS NOT NULL)
+WHERE rn = 1
+"""

@@ -20,6 +20,7 @@ CASES = {
     "dedup_requests": (crawl.dedup_requests, crawl.DEDUP_REQUESTS_SQL),
     "unseen_requests": (crawl.unseen_requests, crawl.UNSEEN_REQUESTS_SQL),
     "build_answers": (records.build_answers, records.BUILD_ANSWERS_SQL),
+    "build_users": (records.build_users, records.BUILD_USERS_SQL),
     "upsert_answers": (merges.upsert_answers, merges.UPSERT_ANSWERS_SQL),
     "format_times": (reports.format_times, reports.FORMAT_TIMES_SQL),
     "build_follow_graph": (crawl.build_follow_graph, crawl.FOLLOW_EDGES_SQL),
@@ -65,7 +66,7 @@ def test_query_matches_sql(spark, data_root, name, sf):
 def test_odd_tables(spark, data_root):
     d = f"{data_root}/odd"
     for name in ("crawl_status_by_route_day", "rejects_report", "keep_latest_by_key", "dedup_requests",
-                 "answer_stats_by_question", "unseen_requests", "build_answers", "upsert_answers",
+                 "answer_stats_by_question", "unseen_requests", "build_answers", "build_users", "upsert_answers",
                  "format_times", "build_follow_graph", "follow_degrees", "next_page_json"):
         fn, sql = CASES[name]
         got = sorted((tuple(norm(v) for v in r) for r in fn(spark, d).collect()), key=key)
