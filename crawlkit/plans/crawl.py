@@ -9,6 +9,7 @@ from crawlkit.functions.urls import canonical_url, host, question_pattern
 from crawlkit.operators import links as L
 from crawlkit.operators import records as R
 from crawlkit.operators.graph import chain_shortcuts, reachable, shortest_depths
+from crawlkit.plans import records as PR
 from crawlkit.plans.run import Run
 from crawlkit.sources.tables import JSON_ROUTES, read_captures, read_table, usable_pages
 
@@ -276,11 +277,10 @@ MEMBER_LISTS = ("followers", "followees")
 
 def expand_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """API follow-up requests: the first answer page per question, follower and followee lists per user."""
-    from crawlkit.plans.records import build_questions, build_users
-    qs = build_questions(spark, data_dir).select(F.col("question_id").cast("string").alias("source"))
+    qs = PR.build_questions(spark, data_dir).select(F.col("question_id").cast("string").alias("source"))
     answers = qs.select("source", F.lit("answers").alias("kind"),
                         F.concat(F.lit(ANSWERS_API[0]), F.col("source"), F.lit(ANSWERS_API[1])).alias("url"))
-    users = build_users(spark, data_dir).select(F.col("url_token").alias("source"))
+    users = PR.build_users(spark, data_dir).select(F.col("url_token").alias("source"))
     lists = users.select("source", F.explode(F.array(*[F.lit(k) for k in MEMBER_LISTS])).alias("kind"))
     lists = lists.select("source", "kind", F.concat(F.lit(MEMBER_LISTS_API[0]), F.col("source"), F.lit("/"),
                                                     F.col("kind"), F.lit(MEMBER_LISTS_API[1])).alias("url"))
@@ -288,6 +288,18 @@ def expand_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).
+# Question ids come from the URLs of usable question captures, tokens from usable profile objects.
+EXPAND_API_REQUESTS_SQL = f"""
+WITH q AS (SELECT DISTINCT CAST(TRY_CAST(nullif(regexp_extract(url, '[0-9]+'), '') AS BIGINT) AS VARCHAR) AS source
+           FROM captures WHERE route = 'question' AND status BETWEEN 200 AND 299 AND body IS NOT NULL),
+u AS (SELECT DISTINCT url_token AS source FROM ({PR.BUILD_USERS_SQL}))
+SELECT DISTINCT source, 'answers' AS kind,
+       '{ANSWERS_API[0]}' || source || '{ANSWERS_API[1]}' AS url FROM q WHERE source IS NOT NULL
+UNION
+SELECT source, k.kind, '{MEMBER_LISTS_API[0]}' || source || '/' || k.kind || '{MEMBER_LISTS_API[1]}'
+FROM u, (VALUES ('followers'), ('followees')) k(kind)
+"""
+
 SEED_FRONTIER_SQL = "SELECT url, route, 0 AS depth, dont_filter FROM start_urls"
 
 DEDUP_REQUESTS_SQL = """

@@ -156,3 +156,23 @@ JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY answer_id
                                                   ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn
                      FROM v) WHERE rn = 1) l USING (answer_id)
 """
+
+# Kept (earliest) version per key of each record kind; keys come from the URL or the answer JSON.
+WRITE_COLLECTIONS_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (response_id) response_id, route, url, fetched_at FROM captures
+           WHERE status BETWEEN 200 AND 299 AND body IS NOT NULL),
+k AS (
+  SELECT 'articles' AS kind, md5(url) AS doc_id, fetched_at, response_id, 0 AS pos FROM c WHERE route = 'article'
+  UNION ALL
+  SELECT 'questions', CAST(TRY_CAST(nullif(regexp_extract(url, '[0-9]+'), '') AS BIGINT) AS VARCHAR),
+         fetched_at, response_id, 0 FROM c WHERE route = 'question'
+  UNION ALL
+  SELECT 'jobs', CAST(TRY_CAST(nullif(regexp_extract(url, '[0-9]+'), '') AS BIGINT) AS VARCHAR),
+         fetched_at, response_id, 0 FROM c WHERE route = 'job'
+  UNION ALL
+  SELECT 'answers', CAST(answer_id AS VARCHAR), fetched_at, response_id, pos FROM ({PR.ANSWER_ROWS_SQL}))
+SELECT kind, doc_id, response_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY kind, doc_id ORDER BY fetched_at, response_id, pos) AS rn
+  FROM k WHERE doc_id IS NOT NULL)
+WHERE rn = 1
+"""

@@ -163,3 +163,10 @@ def stream_upsert_questions(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def _source(data_dir: str) -> str:
     return table_path(data_dir, "captures")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) of the URL stream's final result.
+STREAM_DEDUP_URLS_SQL = """
+SELECT url, timezone('UTC', min(fetched_at)) AS first_fetched_at, count(DISTINCT response_id) AS captures
+FROM captures GROUP BY url
+"""

@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from crawlkit.plans import crawl, endpoints, merges, records, reports
+from crawlkit.streaming import jobs as streams
 
 CASES = {
     "url_id": (reports.url_id, reports.URL_ID_SQL),
@@ -21,6 +22,9 @@ CASES = {
     "unseen_requests": (crawl.unseen_requests, crawl.UNSEEN_REQUESTS_SQL),
     "build_answers": (records.build_answers, records.BUILD_ANSWERS_SQL),
     "build_users": (records.build_users, records.BUILD_USERS_SQL),
+    "write_collections": (merges.write_collections, merges.WRITE_COLLECTIONS_SQL),
+    "expand_api_requests": (crawl.expand_api_requests, crawl.EXPAND_API_REQUESTS_SQL),
+    "stream_dedup_urls": (streams.stream_dedup_urls, streams.STREAM_DEDUP_URLS_SQL),
     "upsert_answers": (merges.upsert_answers, merges.UPSERT_ANSWERS_SQL),
     "format_times": (reports.format_times, reports.FORMAT_TIMES_SQL),
     "build_follow_graph": (crawl.build_follow_graph, crawl.FOLLOW_EDGES_SQL),
@@ -66,7 +70,8 @@ def test_query_matches_sql(spark, data_root, name, sf):
 def test_odd_tables(spark, data_root):
     d = f"{data_root}/odd"
     for name in ("crawl_status_by_route_day", "rejects_report", "keep_latest_by_key", "dedup_requests",
-                 "answer_stats_by_question", "unseen_requests", "build_answers", "build_users", "upsert_answers",
+                 "answer_stats_by_question", "unseen_requests", "build_answers", "build_users", "upsert_answers", "write_collections",
+                 "expand_api_requests", "stream_dedup_urls",
                  "format_times", "build_follow_graph", "follow_degrees", "next_page_json"):
         fn, sql = CASES[name]
         got = sorted((tuple(norm(v) for v in r) for r in fn(spark, d).collect()), key=key)
