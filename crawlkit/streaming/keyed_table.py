@@ -2,7 +2,9 @@
 
 The table is Parquet, partitioned by a hash bucket of its key.  Each batch is
 merged only into the buckets it touches: the touched buckets are read, merged
-with the batch, staged, and then swapped in with dynamic partition overwrite.
+with the batch, staged under the batch id, and then swapped in with dynamic
+partition overwrite.  The staged folders are kept as the table's versions, so
+the table as of any batch can be read back.
 Every merge here is an order-insensitive reduction by version (min/max by
 ``(fetched_at, response_id)``), so replaying a batch after a failure, late
 rows and any batch split all give the same table.
@@ -38,6 +40,18 @@ class KeyedTable:
         except AnalysisException:
             return None
 
+    def as_of(self, batch_id: int) -> DataFrame:
+        """The table as it stood after micro-batch ``batch_id``.
+
+        Each batch leaves the merged rows of the buckets it touched under
+        ``staging/batch=<id>``; the table as of a batch is, per bucket, that
+        bucket's rows from the latest batch at or before it.  The bucket
+        index is at most ``buckets`` rows, so it is broadcast.
+        """
+        versions = self.spark.read.parquet(f"{self.path}/staging").filter(F.col("batch") <= batch_id)
+        latest = versions.groupBy("bucket").agg(F.max("batch").alias("batch"))
+        return versions.join(F.broadcast(latest), ["bucket", "batch"], "left_semi").drop("batch", "bucket")
+
     def merge_batch(self, records: DataFrame, batch_id: int) -> None:
         recs = records.withColumn("bucket", self._bucket())
         base = self.read()

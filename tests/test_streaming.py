@@ -2,12 +2,14 @@
 
 import os
 import shutil
+import time
 
 from pyspark.sql import functions as F
 
 from crawlkit.plans import merges, records
 from crawlkit.sources.tables import read_captures
 from crawlkit.streaming import jobs
+from crawlkit.streaming.keyed_table import KeyedTable
 
 
 def split_source(spark, data_dir, scratch, parts=6):
@@ -20,9 +22,12 @@ def split_source(spark, data_dir, scratch, parts=6):
 
 
 def feed(staged, files, source):
+    """Copy ``files`` into the stream source with increasing modification times, so they arrive in order."""
     os.makedirs(source, exist_ok=True)
-    for name in files:
+    base = time.time() - 3600
+    for i, name in enumerate(files):
         shutil.copy(f"{staged}/{name}", f"{source}/{name}")
+        os.utime(f"{source}/{name}", (base + i, base + i))
 
 
 def rows(df, cols):
@@ -59,3 +64,18 @@ def test_url_stream_counts_each_capture_once(spark, sf001, scratch):
     want = caps.groupBy("url").agg(F.min("fetched_at").alias("first_fetched_at"),
                                    F.countDistinct("response_id").alias("captures"))
     assert rows(got, want.columns) == rows(want, want.columns)
+
+
+def test_upsert_versions_read_back_per_batch(spark, sf001, scratch):
+    staged, files = split_source(spark, sf001, scratch, parts=3)
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    feed(staged, files, source)
+    final = jobs.stream_upsert_questions(spark, sf001, out_dir=out, source=source, max_files_per_trigger=1)
+    table = KeyedTable(spark, f"{out}/questions", ["question_id"], None)
+    cols = final.columns
+    assert rows(table.as_of(2).select(*cols), cols) == rows(final, cols)
+    first = f"{scratch}/first"
+    os.makedirs(f"{first}/captures.parquet")
+    shutil.copy(f"{staged}/{files[0]}", f"{first}/captures.parquet/{files[0]}")
+    want = merges.upsert_questions(spark, first)
+    assert rows(table.as_of(0).select(*want.columns), want.columns) == rows(want, want.columns)
