@@ -115,7 +115,9 @@ def stream_dedup_urls(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     stream = read_capture_stream(spark, source or _source(data_dir), max_files_per_trigger)
     run_available(stream, process, run.path("checkpoint"))
-    table = pairs.read("url string, response_id bigint, fetched_at timestamp, bucket int")
+    table = pairs.read()
+    if table is None:
+        return spark.createDataFrame([], "url string, first_fetched_at timestamp, captures bigint")
     return table.groupBy("url").agg(F.min("fetched_at").alias("first_fetched_at"),
                                     F.count(F.lit(1)).alias("captures"))
 

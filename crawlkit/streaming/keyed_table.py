@@ -1,13 +1,15 @@
 """A keyed table kept current from a stream, one micro-batch at a time.
 
-The table is Parquet, partitioned by a hash bucket of its key.  Each batch is
-merged only into the buckets it touches: the touched buckets are read, merged
-with the batch, staged under the batch id, and then swapped in with dynamic
-partition overwrite.  The staged folders are kept as the table's versions, so
-the table as of any batch can be read back.
-Every merge here is an order-insensitive reduction by version (min/max by
-``(fetched_at, response_id)``), so replaying a batch after a failure, late
-rows and any batch split all give the same table.
+Every merge used with it is an order-insensitive reduction by version
+(min/max by ``(fetched_at, response_id)``): merging merged rows again, in
+any grouping, gives the same table.  So a batch never rewrites the table.
+Its records are reduced once and written as that batch's delta under
+``deltas/batch=<id>``; every ``compact_every`` batches the current table is
+written as a new base under ``bases/batch=<id>``.  A batch therefore costs
+work in proportion to its own size, with the table rewritten only at
+compaction, and replaying a batch after a failure rewrites the same delta.
+The deltas and bases are the table's versions: the table as of any batch is
+the latest base at or before it merged with the deltas after that base.
 """
 
 from __future__ import annotations
@@ -21,49 +23,51 @@ from pyspark.sql.utils import AnalysisException
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
-                 merge: Callable[[DataFrame], DataFrame], buckets: int = 64):
+                 merge: Callable[[DataFrame], DataFrame] | None, compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.merge = merge
-        self.buckets = buckets
+        self.compact_every = compact_every
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def read(self, schema: str | None = None) -> DataFrame | None:
+    def _versions(self, kind: str, upto: int | None) -> DataFrame | None:
         try:
-            r = self.spark.read
-            if schema:
-                r = r.schema(schema)
-            return r.parquet(f"{self.path}/table")
+            df = self.spark.read.parquet(f"{self.path}/{kind}")
         except AnalysisException:
             return None
+        return df if upto is None else df.filter(F.col("batch") <= upto)
+
+    def _assemble(self, upto: int | None) -> DataFrame | None:
+        bases = self._versions("bases", upto)
+        deltas = self._versions("deltas", upto)
+        if deltas is None:
+            return None
+        if bases is not None:
+            last = bases.agg(F.max("batch")).first()[0]
+            if last is not None:
+                base = bases.filter(F.col("batch") == last).drop("batch")
+                newer = deltas.filter(F.col("batch") > last).drop("batch")
+                return self.merge(base.unionByName(newer))
+        return self.merge(deltas.drop("batch"))
 
-    def as_of(self, batch_id: int) -> DataFrame:
-        """The table as it stood after micro-batch ``batch_id``.
+    def read(self) -> DataFrame | None:
+        """The current table, or None before the first batch."""
+        return self.as_of(None)
 
-        Each batch leaves the merged rows of the buckets it touched under
-        ``staging/batch=<id>``; the table as of a batch is, per bucket, that
-        bucket's rows from the latest batch at or before it.  The bucket
-        index is at most ``buckets`` rows, so it is broadcast.
-        """
-        versions = self.spark.read.parquet(f"{self.path}/staging").filter(F.col("batch") <= batch_id)
-        latest = versions.groupBy("bucket").agg(F.max("batch").alias("batch"))
-        return versions.join(F.broadcast(latest), ["bucket", "batch"], "left_semi").drop("batch", "bucket")
+    def as_of(self, batch_id: int | None) -> DataFrame | None:
+        """The table as it stood after micro-batch ``batch_id`` (the latest when None)."""
+        return self._assemble(batch_id)
 
     def merge_batch(self, records: DataFrame, batch_id: int) -> None:
-        recs = records.withColumn("bucket", self._bucket())
-        base = self.read()
-        if base is not None:
-            # At most ``buckets`` rows: a bounded broadcast.
-            touched = F.broadcast(recs.select("bucket").distinct())
-            recs = base.join(touched, "bucket", "left_semi").select(*recs.columns).unionByName(recs)
-        merged = self.merge(recs.drop("bucket")).withColumn("bucket", self._bucket())
-        stage = f"{self.path}/staging/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(stage)
-        (self.spark.read.parquet(stage).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{self.path}/table"))
+        """Write the batch's reduced records as its delta; compact every ``compact_every`` batches."""
+        reduced = self.merge(records)
+        if batch_id == 0:
+            # An empty first base, so the table's folders exist from the first batch on.
+            reduced.limit(0).write.mode("overwrite").parquet(f"{self.path}/bases/batch=-1")
+        reduced.write.mode("overwrite").parquet(f"{self.path}/deltas/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            current = self._assemble(batch_id)
+            current.write.mode("overwrite").parquet(f"{self.path}/bases/batch={batch_id}")
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,

@@ -71,7 +71,7 @@ def test_upsert_versions_read_back_per_batch(spark, sf001, scratch):
     source, out = f"{scratch}/source", f"{scratch}/out"
     feed(staged, files, source)
     final = jobs.stream_upsert_questions(spark, sf001, out_dir=out, source=source, max_files_per_trigger=1)
-    table = KeyedTable(spark, f"{out}/questions", ["question_id"], None)
+    table = KeyedTable(spark, f"{out}/questions", ["question_id"], jobs._upsert_merge)
     cols = final.columns
     assert rows(table.as_of(2).select(*cols), cols) == rows(final, cols)
     first = f"{scratch}/first"
@@ -79,3 +79,31 @@ def test_upsert_versions_read_back_per_batch(spark, sf001, scratch):
     shutil.copy(f"{staged}/{files[0]}", f"{first}/captures.parquet/{files[0]}")
     want = merges.upsert_questions(spark, first)
     assert rows(table.as_of(0).select(*want.columns), want.columns) == rows(want, want.columns)
+
+
+def test_keyed_table_compaction_keeps_every_version(spark, scratch):
+    from crawlkit.operators.merge import keep_latest_by_key
+
+    def merge(df):
+        return keep_latest_by_key(df, ["k"], ["v", "fetched_at", "response_id"])
+
+    # Made-up versions of three keys spread over five batches, one arriving late.
+    batches = [
+        [("a", "a1", 10, 1), ("b", "b1", 10, 2)],
+        [("a", "a2", 20, 3)],
+        [("c", "c1", 5, 4), ("a", "a0", 1, 5)],
+        [("b", "b2", 30, 6), ("b", "b3", 30, 7)],
+        [("c", "c0", 4, 8)],
+    ]
+    ddl = "k string, v string, fetched_at long, response_id long"
+    table = KeyedTable(spark, f"{scratch}/kt", ["k"], merge, compact_every=2)
+    for i, b in enumerate(batches):
+        table.merge_batch(spark.createDataFrame(b, ddl), i)
+    assert sorted(f for f in os.listdir(f"{scratch}/kt/bases") if f.startswith("batch=")) == \
+        ["batch=-1", "batch=1", "batch=3"]
+    for upto in range(len(batches)):
+        rows_so_far = [r for b in batches[:upto + 1] for r in b]
+        want = merge(spark.createDataFrame(rows_so_far, ddl))
+        got = table.as_of(upto)
+        assert rows(got, want.columns) == rows(want, want.columns), upto
+    assert rows(table.read(), want.columns) == rows(want, want.columns)
