@@ -60,19 +60,23 @@ def rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_url_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of 404 captures and their distinct URLs, sorted and comma-joined.
 
-    The URL list is the result itself, so it ends in one row; it is built
-    from range-partitioned, pre-joined pieces so the last step only
-    concatenates one string per partition.
+    The URL list is the result itself, so it ends in one row.  The 404 rows
+    are range-partitioned by URL; each partition counts its captures and
+    joins its sorted URLs, and the last step only adds the counts and
+    concatenates one piece per partition in partition order.  Copies of a
+    capture share their URL and so their partition, which keeps the
+    per-partition distinct counts exact when summed.
     """
     caps = read_captures(spark, data_dir).filter(F.col("status") == 404).select("response_id", "url")
-    count = caps.select("response_id").distinct().agg(F.count(F.lit(1)).alias("failed_count"))
-    urls = caps.select("url").distinct().repartitionByRange("url")
-    pieces = urls.groupBy(F.spark_partition_id().alias("part")).agg(
-        F.array_join(F.array_sort(F.collect_list("url")), ",").alias("piece"))
-    joined = pieces.agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("part", "piece"))),
-                                                 lambda s: s["piece"]), ",").alias("failed_urls"))
-    return count.crossJoin(joined).select(
-        "failed_count", F.when(F.col("failed_count") > 0, F.col("failed_urls")).alias("failed_urls"))
+    ranged = caps.repartitionByRange("url")
+    pieces = ranged.groupBy(F.spark_partition_id().alias("part")).agg(
+        F.count_distinct("response_id").alias("n"),
+        F.array_join(F.array_sort(F.collect_set("url")), ",").alias("piece"))
+    total = pieces.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("failed_count"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("part", "piece"))),
+                                 lambda x: x["piece"]), ",").alias("failed_urls"))
+    return total.select("failed_count", F.when(F.col("failed_count") > 0, F.col("failed_urls")).alias("failed_urls"))
 
 
 def crawl_status_by_route_day(spark: SparkSession, data_dir: str) -> DataFrame:
