@@ -70,9 +70,9 @@ def test_query_matches_sql(spark, data_root, name, sf):
 def test_odd_tables(spark, data_root):
     d = f"{data_root}/odd"
     for name in ("crawl_status_by_route_day", "rejects_report", "keep_latest_by_key", "dedup_requests",
-                 "answer_stats_by_question", "unseen_requests", "failed_url_stats", "build_answers", "build_users", "upsert_answers", "write_collections",
-                 "expand_api_requests", "stream_dedup_urls",
-                 "format_times", "build_follow_graph", "follow_degrees", "next_page_json"):
+                 "answer_stats_by_question", "unseen_requests", "failed_url_stats", "build_answers",
+                 "build_users", "upsert_answers", "write_collections", "expand_api_requests",
+                 "stream_dedup_urls", "format_times", "build_follow_graph", "follow_degrees", "next_page_json"):
         fn, sql = CASES[name]
         got = sorted((tuple(norm(v) for v in r) for r in fn(spark, d).collect()), key=key)
         con = duckdb.connect()
