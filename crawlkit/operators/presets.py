@@ -87,6 +87,7 @@ JOB = (
 )
 
 # Proxy list page: one record per table row; text nodes of the cells are numbered.
+# A 'span.next_page' element marks the last listing page; its rows are still kept.
 PROXY_LIST = (
     Scope(
         "rows",
@@ -94,6 +95,7 @@ PROXY_LIST = (
         (Field("cell_texts", (sel(S(tag="td")),), take="texts"),
          Field("bar_titles", (sel(S(classes=("bar",))),), take="attr", attr="title")),
     ),
+    Field("end_marker", (sel(S(tag="span", classes=("next_page",))),), take="html"),
 )
 
 # Every anchor with an href, made absolute against the page URL.

@@ -98,9 +98,14 @@ def job_records(pages: DataFrame) -> DataFrame:
 
 
 def endpoint_records(pages: DataFrame) -> DataFrame:
-    """One endpoint per proxy table row after the header row; duplicates kept."""
+    """One endpoint per proxy table row after the header row; duplicates kept.
+
+    Rows of a page showing the last-page marker are kept too, flagged by
+    ``is_last_page`` so a caller can leave them out.
+    """
     x = extract_fields(pages, P.PROXY_LIST)
-    rows = x.select("response_id", "fetched_at", F.posexplode("rows").alias("row_pos", "row"))
+    rows = x.select("response_id", "fetched_at", (F.size("end_marker") > 0).alias("is_last_page"),
+                    F.posexplode("rows").alias("row_pos", "row"))
     bar = F.get(F.col("row.bar_titles"), 0)
     return rows.filter(F.col("row_pos") > 0).select(
         "response_id", "row_pos",
@@ -109,6 +114,7 @@ def endpoint_records(pages: DataFrame) -> DataFrame:
         F.get(F.col("row.cell_texts"), 5).alias("proxy_type"),
         bar.alias("speed_text"),
         C.parse_latency(bar).alias("speed"),
+        "is_last_page",
     )
 
 
