@@ -30,8 +30,10 @@ def ingest_captures(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Read captures with the declared schema, drop copies, quarantine bad rows, write the clean table.
 
     This is the one job that shuffles page bodies (to drop copies of a
-    response); the clean table it writes is partitioned by route so later
-    jobs prune to the route they read.
+    response).  The clean table is written as ``captures.parquet`` in the
+    run folder, partitioned by route: a folder holding it can be passed as
+    ``data_dir`` to the other jobs, whose route filters then prune to the
+    files of their route instead of scanning every capture.
     """
     run = Run(spark, "ingest_captures", out_dir)
     caps = read_captures(spark, data_dir).dropDuplicates(["response_id"])
@@ -40,8 +42,8 @@ def ingest_captures(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "response_id", "route", F.lit("ingest_captures").alias("stage"), "reason", "url")
     run.write(rejects, "rejects")
     clean = tagged.filter(F.col("reason").isNull()).drop("reason")
-    clean.write.mode("overwrite").partitionBy("route").parquet(run.path("responses"))
-    back = spark.read.parquet(run.path("responses"))
+    clean.write.mode("overwrite").partitionBy("route").parquet(run.path("captures.parquet"))
+    back = read_captures(spark, run.root)
     return back.select("response_id", "url", "request_url", "route", "status", "body", "fetched_at")
 
 

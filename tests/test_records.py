@@ -101,3 +101,17 @@ def test_ingest_partitions_ids(spark, scratch):
     keep = merges.keep_latest_by_url(spark, d)
     one = keep.filter("url = 'https://blog.example.com/1/'").first()
     assert (one.response_id, one.versions) == (1, 2)
+
+
+def test_jobs_prune_to_their_route_on_the_clean_table(spark, scratch, capsys):
+    from crawlkit.sources.tables import usable_pages
+
+    clean = f"{scratch}/clean"
+    reports.ingest_captures(spark, tables(spark, scratch), out_dir=clean)
+    pages = usable_pages(spark, clean, ("article",))
+    capsys.readouterr()
+    pages.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(route" in plan and "= article)" in plan
+    assert {r.response_id for r in pages.collect()} <= {1, 2, 3, 4, 5, 6, 7, 10}
+    assert pages.count() > 0
