@@ -232,3 +232,67 @@ def test_endpoints_equal_brute_force(spark, sf):
     got = sorted(tuple(r) for r in df.select("response_id", "row_pos", "ip", "port", "proxy_type", "speed").collect()
                  if r["response_id"] in ids)
     assert got == want
+
+
+ANCHOR = re.compile(r"<a\b([^>]*)>", re.I)
+HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))|\bhref\b""", re.I)
+
+
+def page_links(url, body):
+    """Every anchor with an href outside scripts and comments, resolved against the page URL."""
+    from urllib.parse import urljoin
+
+    text = re.sub(r"<!--.*?-->", "", body, flags=re.S)
+    text = re.sub(r"<(script|style)\b[^>]*>.*?</\1\s*>", "", text, flags=re.S | re.I)
+    out = []
+    for attrs in ANCHOR.findall(text):
+        m = HREF.search(attrs)
+        if m is None:
+            continue
+        raw = next((g for g in m.groups() if g is not None), "")
+        out.append(urljoin(url, html.unescape(raw)))
+    return out
+
+
+def test_link_graph_equals_brute_force(spark, sf):
+    from crawlkit.plans import crawl
+
+    pages = duckdb.sql(f"""
+        SELECT DISTINCT response_id, url, body FROM read_parquet('{sf}/captures.parquet')
+        WHERE status BETWEEN 200 AND 299 AND body IS NOT NULL
+          AND (route IS NULL OR route NOT IN ('answers', 'followers', 'profile'))
+          AND rtrim(body) LIKE '%</html>'""").fetchall()
+    assert len(pages) > 20
+    want = sorted((rid, pos, u) for rid, url, body in pages for pos, u in enumerate(page_links(url, body)))
+    ids = {rid for rid, _, _ in pages}
+    got = sorted((r["response_id"], r["pos"], r["url"])
+                 for r in crawl.build_link_graph(spark, sf).collect() if r["response_id"] in ids)
+    assert got == want
+
+
+def test_listing_entries_and_next_page_equal_brute_force(spark, sf):
+    from urllib.parse import urljoin
+
+    from crawlkit.plans import crawl
+
+    pages = duckdb.sql(f"""
+        SELECT DISTINCT response_id, url, body FROM read_parquet('{sf}/captures.parquet')
+        WHERE route = 'listing' AND status BETWEEN 200 AND 299 AND body IS NOT NULL
+          AND rtrim(body) LIKE '%</html>'""").fetchall()
+    assert len(pages) > 5
+    entries, nexts = [], []
+    for rid, url, body in pages:
+        thumbs = re.findall(r'<div class="post floated-thumb"><div class="post-thumb">(<a [^>]*>.*?</a>)', body, re.S)
+        for pos, a in enumerate(thumbs):
+            href = html.unescape(one(r'<a [^>]*href="([^"]*)"', a))
+            img = one(r'<img [^>]*src="([^"]*)"', a)
+            img = "" if not img else urljoin(url, html.unescape(img))
+            entries.append((rid, pos, urljoin(url, href), img))
+        nxt = one(r'<a class="next page-numbers" href="([^"]*)"', body)
+        if nxt:
+            nexts.append((rid, urljoin(url, html.unescape(nxt))))
+    ids = {rid for rid, _, _ in pages}
+    got = sorted(tuple(r) for r in crawl.extract_listing_entries(spark, sf).collect() if r["response_id"] in ids)
+    assert got == sorted(entries)
+    got_next = sorted(tuple(r) for r in crawl.next_page_html(spark, sf).collect() if r["response_id"] in ids)
+    assert got_next == sorted(nexts)
