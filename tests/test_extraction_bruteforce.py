@@ -296,3 +296,20 @@ def test_listing_entries_and_next_page_equal_brute_force(spark, sf):
     assert got == sorted(entries)
     got_next = sorted(tuple(r) for r in crawl.next_page_html(spark, sf).collect() if r["response_id"] in ids)
     assert got_next == sorted(nexts)
+
+
+def test_rich_text_images_equal_brute_force(spark, sf):
+    from crawlkit.plans import crawl
+
+    pages = complete_pages(sf, "question")
+    want = []
+    for rid, body, _ in pages:
+        block = one(r'<div class="CopyrightRichText-richText">(.*?)</div>', body, re.S) or ""
+        for pos, tag in enumerate(re.findall(r"<img\b[^>]*>", block)):
+            src = one(r'data-original="([^"]*)"', tag)
+            want.append((rid, pos, None if src is None else html.unescape(src)))
+    assert want
+    ids = {rid for rid, _, _ in pages}
+    got = sorted((tuple(r) for r in crawl.extract_image_urls(spark, sf).collect() if r["response_id"] in ids),
+                 key=lambda t: (t[0], t[1]))
+    assert got == sorted(want, key=lambda t: (t[0], t[1]))
