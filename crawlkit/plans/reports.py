@@ -62,23 +62,26 @@ def rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_url_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of 404 captures and their distinct URLs, sorted and comma-joined.
 
-    The URL list is the result itself, so it ends in one row.  The 404 rows
-    are range-partitioned by URL; each partition counts its captures and
-    joins its sorted URLs, and the last step only adds the counts and
-    concatenates one piece per partition in partition order.  Copies of a
-    capture share their URL and so their partition, which keeps the
-    per-partition distinct counts exact when summed.
+    The URL list is the result itself, so it ends in one row.  The capture
+    count is a distinct count spread by response id.  URLs are made distinct
+    first (map-side, so a URL failing very often is reduced in every task),
+    then range-partitioned; each partition joins its sorted URLs and the
+    last step only concatenates one piece per partition, in partition order,
+    next to the one count row.
     """
     caps = read_captures(spark, data_dir).filter(F.col("status") == 404).select("response_id", "url")
-    ranged = caps.repartitionByRange("url")
-    pieces = ranged.groupBy(F.spark_partition_id().alias("part")).agg(
-        F.count_distinct("response_id").alias("n"),
-        F.array_join(F.array_sort(F.collect_set("url")), ",").alias("piece"))
-    total = pieces.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("failed_count"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("part", "piece"))),
-                                 lambda x: x["piece"]), ",").alias("failed_urls"))
-    return total.select("failed_count", F.when(F.col("failed_count") > 0, F.col("failed_urls")).alias("failed_urls"))
+    count = caps.agg(F.count_distinct("response_id").alias("n")).select(
+        F.lit(-1).alias("part"), F.col("n").cast("long").alias("n"), F.lit(None).cast("string").alias("piece"))
+    urls = caps.select("url").distinct().repartitionByRange("url")
+    pieces = urls.groupBy(F.spark_partition_id().alias("part")).agg(
+        F.array_join(F.array_sort(F.collect_list("url")), ",").alias("piece")).select(
+        "part", F.lit(0).cast("long").alias("n"), "piece")
+    total = count.unionByName(pieces).agg(
+        F.sum("n").alias("failed_count"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(
+            F.when(F.col("part") >= 0, F.struct("part", "piece")))), lambda x: x["piece"]), ",").alias("failed_urls"))
+    return total.select(F.col("failed_count").cast("long").alias("failed_count"),
+                        F.when(F.col("failed_count") > 0, F.col("failed_urls")).alias("failed_urls"))
 
 
 def crawl_status_by_route_day(spark: SparkSession, data_dir: str) -> DataFrame:

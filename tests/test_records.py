@@ -115,3 +115,18 @@ def test_jobs_prune_to_their_route_on_the_clean_table(spark, scratch, capsys):
     assert "PartitionFilters: [isnotnull(route" in plan and "= article)" in plan
     assert {r.response_id for r in pages.collect()} <= {1, 2, 3, 4, 5, 6, 7, 10}
     assert pages.count() > 0
+
+
+def test_failed_url_stats_with_and_without_failures(spark, scratch):
+    d = tables(spark, scratch)
+    row = reports.failed_url_stats(spark, d).collect()
+    assert [tuple(r) for r in row] == [(1, "https://blog.example.com/404")]
+    none = write_tables(spark, f"{scratch}/none", captures=[cap(1, "https://blog.example.com/1/", "article", ARTICLE)])
+    assert [tuple(r) for r in reports.failed_url_stats(spark, none).collect()] == [(0, None)]
+    # A URL failing many times, with copies, next to others: counted by capture, listed once, sorted.
+    many = [cap(i, "https://x.example.com/b", None, "", status=404) for i in range(1, 40)]
+    many += [cap(1, "https://x.example.com/b", None, "", status=404),
+             cap(50, "https://x.example.com/a", None, "", status=404)]
+    d2 = write_tables(spark, f"{scratch}/many", captures=many)
+    assert [tuple(r) for r in reports.failed_url_stats(spark, d2).collect()] == \
+        [(40, "https://x.example.com/a,https://x.example.com/b")]
