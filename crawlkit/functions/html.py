@@ -363,39 +363,47 @@ def ddl_type(item) -> str:
 
 # Pages remembered per task: copies of one capture are parsed once in a task.
 MEMO_PAGES = 256
+# Rows turned into Python objects at a time, whatever Arrow batch size the session uses.
+SLICE_ROWS = 256
 
 
 def batch_extractor(spec, body_col: str = "body", url_col: str = "url"):
     """Build a ``mapInArrow`` function: drops ``body_col``, adds one column per spec item.
 
-    Extraction depends only on (url, body), so a small per-task memo of
-    recent pages lets repeated copies of a capture be parsed once per task
-    instead of once per copy.
+    Each Arrow batch is worked through in slices of ``SLICE_ROWS`` rows, so
+    the Python objects made from page bodies stay bounded whatever batch
+    size the session uses.  Extraction depends only on (url, body), so a
+    small per-task memo of recent pages lets repeated copies of a capture be
+    parsed once per task instead of once per copy.
     """
     spec = tuple(spec)
 
     def run(batches):
         memo: dict = {}
-        for batch in batches:
-            names = batch.schema.names
-            bodies = batch.column(names.index(body_col)).to_pylist()
-            urls = batch.column(names.index(url_col)).to_pylist()
-            per_item = [[] for _ in spec]
-            for body, url in zip(bodies, urls):
-                key = (url, body)
-                values = memo.get(key)
-                if values is None:
-                    values = extract_one(body, url, spec)
-                    if len(memo) >= MEMO_PAGES:
-                        memo.clear()
-                    memo[key] = values
-                for i, value in enumerate(values):
-                    per_item[i].append(value)
-            cols = [batch.column(i) for i, n in enumerate(names) if n != body_col]
-            fields = [batch.schema.field(i) for i, n in enumerate(names) if n != body_col]
-            for item, values in zip(spec, per_item):
-                cols.append(pa.array(values, type=arrow_type(item)))
-                fields.append(pa.field(item.name, arrow_type(item)))
-            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(fields))
+        for whole in batches:
+            for start in range(0, whole.num_rows, SLICE_ROWS):
+                yield convert(whole.slice(start, SLICE_ROWS), memo)
+
+    def convert(batch, memo):
+        names = batch.schema.names
+        bodies = batch.column(names.index(body_col)).to_pylist()
+        urls = batch.column(names.index(url_col)).to_pylist()
+        per_item = [[] for _ in spec]
+        for body, url in zip(bodies, urls):
+            key = (url, body)
+            values = memo.get(key)
+            if values is None:
+                values = extract_one(body, url, spec)
+                if len(memo) >= MEMO_PAGES:
+                    memo.clear()
+                memo[key] = values
+            for i, value in enumerate(values):
+                per_item[i].append(value)
+        cols = [batch.column(i) for i, n in enumerate(names) if n != body_col]
+        fields = [batch.schema.field(i) for i, n in enumerate(names) if n != body_col]
+        for item, values in zip(spec, per_item):
+            cols.append(pa.array(values, type=arrow_type(item)))
+            fields.append(pa.field(item.name, arrow_type(item)))
+        return pa.RecordBatch.from_arrays(cols, schema=pa.schema(fields))
 
     return run
