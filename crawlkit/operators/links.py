@@ -42,8 +42,9 @@ def minimal_domains(domains: DataFrame) -> DataFrame:
     domain, so the suffix join below never duplicates a link row.
     """
     d = domains.select(F.lower(F.col("domain")).alias("domain")).filter(F.col("domain").isNotNull()).distinct()
-    parents = d.select(F.col("domain").alias("parent"))
-    covered = d.join(parents, d["domain"].endswith(F.concat(F.lit("."), parents["parent"])), "left_semi")
+    # A domain is covered when one of its proper suffixes is itself allowed (an equi-join, not a nested loop).
+    proper = d.select("domain", F.explode(F.slice(host_suffixes(F.col("domain")), 2, 1 << 20)).alias("parent"))
+    covered = proper.join(d.select(F.col("domain").alias("parent")), "parent", "left_semi").select("domain")
     return d.join(covered, "domain", "left_anti")
 
 
