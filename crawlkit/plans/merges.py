@@ -9,6 +9,7 @@ from crawlkit.functions import text as C
 from crawlkit.operators.merge import keep_first_by_key, keep_latest_by_key, upsert_by_key
 from crawlkit.plans import records as PR
 from crawlkit.plans.run import Run
+from crawlkit.session import write_parquet
 from crawlkit.sources.tables import read_captures
 
 
@@ -77,16 +78,21 @@ def upsert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_by_key(versions, ["job_id"], JOB_KEPT, ("job_desc",))
 
 
-def delta_from_previous(df: DataFrame, key: str, value: str, order: tuple[str, ...], bucket) -> DataFrame:
+def delta_from_previous(df: DataFrame, key: str, value: str, order: tuple[str, ...], path: str) -> DataFrame:
     """Add ``<value>_delta``: the value minus that of the previous row of the same key.
 
     A plain window over ``key`` would put every row of a hot key in one task.
-    Instead rows are windowed within (key, time bucket); the first row of each
-    bucket takes its previous value from the last row of the preceding
-    non-empty bucket, found by a second window over a table that holds one
-    row per (key, bucket).  Both windows stay bounded however skewed the key.
+    Instead the rows are range-partitioned on (key, order), which splits even
+    a single hot key evenly across tasks, and each row is tagged with its
+    range partition; the tagged table is written to ``path`` so the tags are
+    fixed.  Rows are then windowed within (key, partition); the first row of
+    each such group takes its previous value from the last row of the same
+    key in the nearest earlier partition, found by a second window over a
+    table with one row per (key, partition).  Both windows stay bounded by
+    the size of one range partition, however skewed the key.
     """
-    d = df.withColumn("_bucket", bucket)
+    tagged = df.repartitionByRange(key, *order).withColumn("_bucket", F.spark_partition_id())
+    d = write_parquet(tagged, path)
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
     d = d.withColumn("_prev", F.lag(value).over(w_in)).withColumn("_rn", F.row_number().over(w_in))
     last = d.groupBy(key, "_bucket").agg(F.max_by(F.col(value), F.struct(*order)).alias("_last"))
@@ -96,13 +102,13 @@ def delta_from_previous(df: DataFrame, key: str, value: str, order: tuple[str, .
     return d.withColumn(f"{value}_delta", F.col(value) - prev).drop("_bucket", "_prev", "_rn", "_prev_bucket")
 
 
-def question_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_count_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-question time series of counts across captures, with the change in answers."""
+    run = Run(spark, "question_count_history", out_dir)
     v = PR.question_versions(spark, data_dir).filter(F.col("question_id").isNotNull()) \
         .select("question_id", "response_id", "fetched_at", "answers_count", "watch_user_count") \
         .dropDuplicates(["response_id"])
-    h = delta_from_previous(v, "question_id", "answers_count", ("fetched_at", "response_id"),
-                            F.date_trunc("hour", F.col("fetched_at")))
+    h = delta_from_previous(v, "question_id", "answers_count", ("fetched_at", "response_id"), run.path("ranged"))
     return h.select("question_id", "response_id", "fetched_at", "answers_count", "watch_user_count",
                     F.col("answers_count_delta").alias("answers_delta"))
 
