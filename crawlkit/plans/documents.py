@@ -13,7 +13,10 @@ from crawlkit.plans.run import Run
 
 
 def record_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (PR.build_articles(spark, data_dir), PR.build_questions(spark, data_dir), PR.build_jobs(spark, data_dir))
+    """Latest articles, questions and jobs, without writing the record tables or their rejects."""
+    return (PR.build_articles(spark, data_dir, write_tables=False),
+            PR.build_questions(spark, data_dir, write_tables=False),
+            PR.build_jobs(spark, data_dir, write_tables=False))
 
 
 def _titles_and_tags(spark: SparkSession, data_dir: str) -> DataFrame:

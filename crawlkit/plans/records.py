@@ -82,20 +82,32 @@ def attach_listing_context(articles: DataFrame, versions: DataFrame, thumbs: Dat
         "front_image_url", C.image_url_list(F.col("thumb"))).drop("thumb")
 
 
-def build_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Blog articles, latest version per url_object_id, with listing thumbnails attached."""
+def build_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   write_tables: bool = True) -> DataFrame:
+    """Blog articles, latest version per url_object_id, with listing thumbnails attached.
+
+    With ``write_tables`` off (for jobs that only consume the records) the
+    rejects and the article table are not written; the per-capture stage,
+    which feeds two steps, still is.
+    """
     run = Run(spark, "build_articles", out_dir)
     versions = run.write(article_versions(spark, data_dir), "article_versions")
     latest = keep_latest_by_key(versions, ["url_object_id"],
                                 [c for c in ARTICLE_COLUMNS if c not in ("front_image_url",)])
     articles = attach_listing_context(latest, versions, listing_thumbnails(spark, data_dir))
+    if not write_tables:
+        return articles.select(*ARTICLE_COLUMNS)
     bad = versions.filter(F.col("title").isNull() & F.col("content_html").isNull())
     run.write(_rejects(bad, "article", "build_articles", F.lit("unparseable")), "rejects")
     return run.write(articles.select(*ARTICLE_COLUMNS), "articles")
 
 
-def build_questions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_questions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    write_tables: bool = True) -> DataFrame:
     """Questions from both page layouts, latest version per question_id."""
+    if not write_tables:
+        keyed = question_versions(spark, data_dir).filter(F.col("question_id").isNotNull())
+        return keep_latest_by_key(keyed, ["question_id"], QUESTION_COLUMNS).select(*QUESTION_COLUMNS)
     run = Run(spark, "build_questions", out_dir)
     versions = run.write(question_versions(spark, data_dir), "question_versions")
     keyed = versions.filter(F.col("question_id").isNotNull())
@@ -129,8 +141,12 @@ def build_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return run.write(latest.select(*USER_COLUMNS), "users")
 
 
-def build_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+               write_tables: bool = True) -> DataFrame:
     """Job postings with their field cleaning, latest capture per job_id."""
+    if not write_tables:
+        v = job_versions(spark, data_dir).filter(F.col("job_id").isNotNull())
+        return keep_latest_by_key(v, ["job_id"], JOB_COLUMNS).select(*JOB_COLUMNS)
     run = Run(spark, "build_jobs", out_dir)
     versions = run.write(job_versions(spark, data_dir), "job_versions")
     latest = keep_latest_by_key(versions.filter(F.col("job_id").isNotNull()), ["job_id"], JOB_COLUMNS)
