@@ -277,10 +277,11 @@ MEMBER_LISTS = ("followers", "followees")
 
 def expand_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """API follow-up requests: the first answer page per question, follower and followee lists per user."""
-    qs = PR.build_questions(spark, data_dir).select(F.col("question_id").cast("string").alias("source"))
+    qs = PR.build_questions(spark, data_dir, write_tables=False).select(
+        F.col("question_id").cast("string").alias("source"))
     answers = qs.select("source", F.lit("answers").alias("kind"),
                         F.concat(F.lit(ANSWERS_API[0]), F.col("source"), F.lit(ANSWERS_API[1])).alias("url"))
-    users = PR.build_users(spark, data_dir).select(F.col("url_token").alias("source"))
+    users = PR.build_users(spark, data_dir, write_tables=False).select(F.col("url_token").alias("source"))
     lists = users.select("source", F.explode(F.array(*[F.lit(k) for k in MEMBER_LISTS])).alias("kind"))
     lists = lists.select("source", "kind", F.concat(F.lit(MEMBER_LISTS_API[0]), F.col("source"), F.lit("/"),
                                                     F.col("kind"), F.lit(MEMBER_LISTS_API[1])).alias("url"))

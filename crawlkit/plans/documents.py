@@ -61,4 +61,4 @@ def token_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_store_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-field document-store shape of the articles."""
-    return S.article_store_docs(PR.build_articles(spark, data_dir))
+    return S.article_store_docs(PR.build_articles(spark, data_dir, write_tables=False))

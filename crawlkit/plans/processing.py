@@ -59,4 +59,4 @@ ARTICLE_STAGES = ((300, _suggest), (100, _keep_titled), (200, _trim_content))
 
 def apply_record_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles run through the record stages in ascending priority."""
-    return PROC.apply_record_stages(PR.build_articles(spark, data_dir), ARTICLE_STAGES)
+    return PROC.apply_record_stages(PR.build_articles(spark, data_dir, write_tables=False), ARTICLE_STAGES)

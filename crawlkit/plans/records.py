@@ -118,22 +118,28 @@ def build_questions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return run.write(latest.select(*QUESTION_COLUMNS), "questions")
 
 
-def build_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  write_tables: bool = True) -> DataFrame:
     """Answers exploded from answer API pages, latest capture per answer_id."""
-    run = Run(spark, "build_answers", out_dir)
     pages = usable_pages(spark, data_dir, ("answers",))
     latest = keep_latest_by_key(R.answer_records(pages), ["answer_id"], ANSWER_COLUMNS,
                                 order=("fetched_at", "response_id", "pos"))
+    if not write_tables:
+        return latest.select(*ANSWER_COLUMNS)
+    run = Run(spark, "build_answers", out_dir)
     bad = pages.filter(~R.is_json_object(F.col("body")))
     run.write(_rejects(bad, "answers", "build_answers", F.lit("unparseable")), "rejects")
     return run.write(latest.select(*ANSWER_COLUMNS), "answers")
 
 
-def build_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                write_tables: bool = True) -> DataFrame:
     """User profiles projected on the declared fields, latest capture per url_token."""
-    run = Run(spark, "build_users", out_dir)
     pages = usable_pages(spark, data_dir, ("profile",))
     latest = keep_latest_by_key(R.user_records(pages), ["url_token"], USER_COLUMNS)
+    if not write_tables:
+        return latest.select(*USER_COLUMNS)
+    run = Run(spark, "build_users", out_dir)
     token = F.get_json_object("body", "$.url_token")
     bad = pages.filter(~R.is_json_object(F.col("body")) | token.isNull())
     reason = F.when(~R.is_json_object(F.col("body")), F.lit("unparseable")).otherwise(F.lit("no_url_token"))

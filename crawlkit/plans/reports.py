@@ -131,21 +131,22 @@ def clean_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_times(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """Answer creation and update times as 'yyyy-MM-dd HH:mm:ss' text."""
-    a = PR.build_answers(spark, data_dir)
+    a = PR.build_answers(spark, data_dir, write_tables=False)
     return a.select("answer_id", C.format_times(F.col("created_time"), tz=tz).alias("created_text"),
                     C.format_times(F.col("updated_time"), tz=tz).alias("updated_text"))
 
 
 def asset_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Image download manifest: a stored path per article cover URL."""
-    a = PR.build_articles(spark, data_dir).filter(F.size("front_image_url") > 0)
+    a = PR.build_articles(spark, data_dir, write_tables=False).filter(F.size("front_image_url") > 0)
     e = a.select("url_object_id", F.explode("front_image_url").alias("image_url")).distinct()
-    return e.select("url_object_id", "image_url", C.asset_path(F.col("image_url"), F.col("url_object_id")).alias("path"))
+    return e.select("url_object_id", "image_url",
+                    C.asset_path(F.col("image_url"), F.col("url_object_id")).alias("path"))
 
 
 def attach_image_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's stored cover path: the latest successful store of its last cover URL."""
-    a = PR.build_articles(spark, data_dir).select(
+    a = PR.build_articles(spark, data_dir, write_tables=False).select(
         "url_object_id", F.try_element_at(F.col("front_image_url"), F.lit(-1)).alias("image_url"))
     assets = read_table(spark, data_dir, "asset_results").filter(
         F.coalesce(F.col("ok"), F.lit(False)) & F.col("path").isNotNull())

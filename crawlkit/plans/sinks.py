@@ -20,7 +20,7 @@ ARTICLE_JSON_SCHEMA = ("url_object_id string, url string, title string, created_
 def write_jsonl_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Articles as UTF-8 JSON lines (replacing earlier output), read back."""
     run = Run(spark, "write_jsonl_records", out_dir)
-    K.write_jsonl(PR.build_articles(spark, data_dir), run.path("articles"))
+    K.write_jsonl(PR.build_articles(spark, data_dir, write_tables=False), run.path("articles"))
     back = spark.read.schema(ARTICLE_JSON_SCHEMA).json(run.path("articles"))
     return back.select("url_object_id", "title", "created_time", "content")
 
