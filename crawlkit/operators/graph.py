@@ -108,15 +108,16 @@ def shortest_depths(spark: SparkSession, edges: DataFrame, seeds: DataFrame, pat
         r = 0
         while True:
             frontier = spark.read.schema(schema).parquet(f"{path}/round={r}")
-            best = spark.read.schema(schema + ", round int").parquet(path).groupBy("node").agg(
-                F.min("depth").alias("best"))
+            known = spark.read.schema(schema + ", round int").parquet(path).select(
+                F.col("node").alias("k_node"), F.col("depth").alias("k_depth"))
             cand = frontier.join(e, frontier["node"] == e["src"]).select(
                 F.col("dst").alias("node"), (F.col("depth") + F.col("w")).alias("depth"))
             if max_depth is not None:
                 cand = cand.filter(F.col("depth") <= max_depth)
             cand = cand.groupBy("node").agg(F.min("depth").alias("depth"))
-            better = cand.join(best, "node", "left").filter(
-                F.col("best").isNull() | (F.col("depth") < F.col("best"))).select("node", "depth")
+            # Keep a candidate only when no recorded distance of its node is as short.
+            better = cand.join(known, (cand["node"] == known["k_node"]) & (known["k_depth"] <= cand["depth"]),
+                               "left_anti")
             r += 1
             got = Observation(f"relax_round_{r}")
             better.observe(got, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
