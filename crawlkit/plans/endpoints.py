@@ -85,3 +85,12 @@ SELECT ip, port, count(*) AS checks,
        arg_max_null(status, (checked_at, check_id)) AS last_status
 FROM endpoint_checks GROUP BY ip, port
 """
+
+# Proxy listing pages 1 .. the highest page number among proxy list captures (default template).
+PAGE_RANGE_SEEDS_SQL = """
+WITH m AS (SELECT max(TRY_CAST(nullif(regexp_extract(url, '/([0-9]+)$', 1), '') AS INTEGER)) AS top
+           FROM captures WHERE route = 'proxy_list')
+SELECT 'https://proxies.example.net/nn/' || CAST(t.i AS VARCHAR) AS url, 'proxy_list' AS route, 0 AS depth,
+       false AS dont_filter
+FROM m, range(1, coalesce(m.top, 0) + 1) t(i)
+"""

@@ -31,6 +31,7 @@ CASES = {
     "follow_degrees": (crawl.follow_degrees, crawl.FOLLOW_DEGREES_SQL),
     "next_page_json": (crawl.next_page_json, crawl.NEXT_PAGE_JSON_SQL),
     "endpoint_health_summary": (endpoints.endpoint_health_summary, endpoints.ENDPOINT_HEALTH_SUMMARY_SQL),
+    "page_range_seeds": (endpoints.page_range_seeds, endpoints.PAGE_RANGE_SEEDS_SQL),
     "answer_stats_by_question": (reports.answer_stats_by_question, reports.ANSWER_STATS_BY_QUESTION_SQL),
 }
 TABLES = ("captures", "seen_requests", "start_urls", "endpoint_checks")
