@@ -15,6 +15,7 @@ CASES = {
     "failed_url_stats": (reports.failed_url_stats, reports.FAILED_URL_STATS_SQL),
     "rejects_report": (reports.rejects_report, reports.REJECTS_REPORT_SQL),
     "ingest_captures": (reports.ingest_captures, reports.INGEST_CAPTURES_SQL),
+    "scan_collection": (reports.scan_collection, reports.INGEST_CAPTURES_SQL),
     "keep_first_by_key": (merges.keep_first_by_url, merges.KEEP_FIRST_BY_URL_SQL),
     "keep_latest_by_key": (merges.keep_latest_by_url, merges.KEEP_LATEST_BY_URL_SQL),
     "seed_frontier": (crawl.seed_frontier, crawl.SEED_FRONTIER_SQL),
