@@ -94,3 +94,27 @@ def test_health_summary_and_filter(spark):
     kept = E.filter_healthy_endpoints(spark.createDataFrame(ROWS, DDL), checks).collect()
     assert sorted(r.ip for r in kept) == ["10.0.0.1", "10.0.0.1"]
     assert E.delete_by_key(spark.createDataFrame(ROWS, DDL), "10.0.0.1").count() == 3
+
+
+def test_reachable_users_equal_a_walk_over_the_sql_edges(spark, sf001):
+    import duckdb
+
+    from crawlkit.plans import crawl
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW captures AS SELECT * FROM read_parquet('{sf001}/captures.parquet')")
+    edges = con.sql(crawl.FOLLOW_EDGES_SQL).fetchall()
+    both = edges + [(b, a) for a, b in edges]
+    adj = {}
+    for a, b in both:
+        adj.setdefault(a, set()).add(b)
+    want, todo = {crawl.DEFAULT_USER: 0}, deque([crawl.DEFAULT_USER])
+    while todo:
+        a = todo.popleft()
+        for b in sorted(adj.get(a, ())):
+            if b not in want:
+                want[b] = want[a] + 1
+                todo.append(b)
+    got = {r.url_token: r.hops for r in crawl.reachable_users(spark, sf001).collect()}
+    assert len(want) > 10
+    assert got == want
