@@ -313,3 +313,54 @@ def test_rich_text_images_equal_brute_force(spark, sf):
     got = sorted((tuple(r) for r in crawl.extract_image_urls(spark, sf).collect() if r["response_id"] in ids),
                  key=lambda t: (t[0], t[1]))
     assert got == sorted(want, key=lambda t: (t[0], t[1]))
+
+
+def test_reachable_pages_equal_a_walk_over_regex_links(spark, sf):
+    from collections import deque
+
+    from crawlkit.plans import crawl
+
+    def canonical(url):
+        nf = url.split("#", 1)[0]
+        if "?" not in nf:
+            return nf
+        base, query = nf.split("?", 1)
+
+        def by_name_then_value(p):
+            name = p.split("=", 1)[0]
+            return name, p[len(name):], p
+
+        return base + "?" + "&".join(sorted(query.split("&"), key=by_name_then_value))
+
+    def host(url):
+        m = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", url)
+        return m.group(1).lower() if m else None
+
+    domains = [d.lower() for (d,) in duckdb.sql(f"SELECT domain FROM read_parquet('{sf}/allowed_domains.parquet')")
+               .fetchall()]
+    question = re.compile(r"^(.*ask.example.org/question/([0-9]+))(/|$)")
+    pages = duckdb.sql(f"""
+        SELECT DISTINCT response_id, url, body FROM read_parquet('{sf}/captures.parquet')
+        WHERE status BETWEEN 200 AND 299 AND body IS NOT NULL
+          AND (route IS NULL OR route NOT IN ('answers', 'followers', 'profile'))""").fetchall()
+    adj = {}
+    for _, url, body in pages:
+        for link in page_links(url, body):
+            h = host(link)
+            if not link.startswith("https") or h is None or not any(h == d or h.endswith("." + d) for d in domains):
+                continue
+            m = question.match(link)
+            adj.setdefault(canonical(url), set()).add(canonical(m.group(1) if m else link))
+    starts = [canonical(u) for (u,) in duckdb.sql(f"SELECT url FROM read_parquet('{sf}/start_urls.parquet')")
+              .fetchall()]
+    want = {s: 0 for s in starts}
+    todo = deque(want)
+    while todo:
+        a = todo.popleft()
+        for b in adj.get(a, ()):
+            if b not in want:
+                want[b] = want[a] + 1
+                todo.append(b)
+    got = {r.url: r.depth for r in crawl.reachable_pages(spark, sf).collect()}
+    assert len(want) > 100
+    assert got == want
