@@ -364,3 +364,37 @@ def test_reachable_pages_equal_a_walk_over_regex_links(spark, sf):
     got = {r.url: r.depth for r in crawl.reachable_pages(spark, sf).collect()}
     assert len(want) > 100
     assert got == want
+
+
+def test_link_reports_equal_brute_force(spark, sf):
+    from crawlkit.plans import crawl
+
+    pages = duckdb.sql(f"""
+        SELECT DISTINCT response_id, url, body FROM read_parquet('{sf}/captures.parquet')
+        WHERE status BETWEEN 200 AND 299 AND body IS NOT NULL
+          AND (route IS NULL OR route NOT IN ('answers', 'followers', 'profile'))""").fetchall()
+    links = [(url, link) for _, url, body in pages for link in page_links(url, body)]
+
+    def canonical(url):
+        nf = url.split("#", 1)[0]
+        if "?" not in nf:
+            return nf
+        base, query = nf.split("?", 1)
+        return base + "?" + "&".join(sorted(query.split("&"), key=lambda p: (p.split("=", 1)[0], p)))
+
+    linking = {}
+    for src, link in links:
+        if link.startswith("https"):
+            linking.setdefault(canonical(link), set()).add(src)
+    ranked = sorted(((-len(v), k) for k, v in linking.items()))[:100]
+    want = [(i + 1, k, -n) for i, (n, k) in enumerate(ranked)]
+    got = [tuple(r) for r in crawl.top_linked_pages(spark, sf).orderBy("rank").collect()]
+    assert got == want
+
+    exact = {}
+    for src, link in links:
+        exact.setdefault(re.match(r"^[a-z]+://([^/?#:]+)", src).group(1).lower(), set()).add(link)
+    est = {r.src_host: r.targets for r in crawl.approx_distinct_link_targets(spark, sf).collect()}
+    assert set(est) == set(exact)
+    for h, targets in exact.items():
+        assert abs(est[h] - len(targets)) <= max(2, 0.06 * len(targets)), h
