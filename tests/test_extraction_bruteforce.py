@@ -398,3 +398,42 @@ def test_link_reports_equal_brute_force(spark, sf):
     assert set(est) == set(exact)
     for h, targets in exact.items():
         assert abs(est[h] - len(targets)) <= max(2, 0.06 * len(targets)), h
+
+
+def test_link_filters_and_routes_equal_python_rules(spark, sf):
+    from crawlkit.plans import crawl
+
+    links = [tuple(r) for r in crawl.build_link_graph(spark, sf).collect()]  # (response_id, src_url, pos, url)
+    domains = [d.lower() for (d,) in duckdb.sql(f"SELECT domain FROM read_parquet('{sf}/allowed_domains.parquet')")
+               .fetchall()]
+
+    def host(url):
+        m = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", url or "")
+        return m.group(1).lower() if m else None
+
+    https = sorted(t for t in links if t[3].startswith("https"))
+    assert sorted(tuple(r) for r in crawl.filter_https(spark, sf).collect()) == https
+
+    allowed = sorted((rid, pos, url) for rid, _, pos, url in links
+                     if host(url) and any(host(url) == d or host(url).endswith("." + d) for d in domains))
+    assert sorted(tuple(r) for r in crawl.filter_allowed_domains(spark, sf).collect()) == allowed
+
+    q = re.compile(r"^(.*ask.example.org/question/([0-9]+))(/|$)")
+    routed = []
+    for rid, src, pos, url in https:
+        if host(src) != "ask.example.org":
+            continue
+        m = q.match(url)
+        routed.append((rid, pos, m.group(1), "question", int(m.group(2))) if m else (rid, pos, url, "page", None))
+    assert sorted(tuple(r) for r in crawl.route_question_links(spark, sf).collect()) == sorted(routed)
+
+    rules = [("job", r"/jobs/[0-9]+\.html"), ("company", r"/gongsi/"), ("listing", r"/zhaopin/|/topic/")]
+    first = {}
+    for rid, _, pos, url in links:
+        if host(url) != "hire.example.org":
+            continue
+        route = next((name for name, pat in rules if re.search(pat, url)), None)
+        if route and ((rid, url) not in first or pos < first[(rid, url)][1]):
+            first[(rid, url)] = (route, pos)
+    want = sorted((rid, url, route, pos) for (rid, url), (route, pos) in first.items())
+    assert sorted(tuple(r) for r in crawl.route_by_rules(spark, sf).collect()) == want
