@@ -437,3 +437,29 @@ def test_link_filters_and_routes_equal_python_rules(spark, sf):
             first[(rid, url)] = (route, pos)
     want = sorted((rid, url, route, pos) for (rid, url), (route, pos) in first.items())
     assert sorted(tuple(r) for r in crawl.route_by_rules(spark, sf).collect()) == want
+
+
+def test_endpoint_order_and_picks_equal_python(spark, sf):
+    from crawlkit.plans import endpoints as PE
+    from crawlkit.plans.records import endpoint_rows
+
+    rows = [tuple(r) for r in endpoint_rows(spark, sf).select("ip", "port", "proxy_type", "speed").collect()]
+    assert rows
+
+    def order(r):
+        return (r[3] is not None, r[3] if r[3] is not None else 0.0, r[0] or "", r[1] or "")
+
+    want = sorted(rows, key=order)
+    got = [tuple(r) for r in PE.sort_by_latency(spark, sf).orderBy("rank").collect()]
+    assert [g[0] for g in got] == list(range(1, len(rows) + 1))
+    assert [order(g[1:]) for g in got] == [order(w) for w in want]
+    assert sorted(g[1:] for g in got) == sorted(rows)
+    top = [tuple(r) for r in PE.top_k_fastest(spark, sf).orderBy("rank").collect()]
+    assert [(t[1], t[2], t[3]) for t in top] == [(g[1], g[2], g[4]) for g in got[:100]]
+    pick = PE.pick_from_top_k(spark, sf).collect()
+    assert len(pick) == 1 and pick[0].proxy in {f"http://{g[1]}:{g[2]}" for g in got[:10]}
+    ip = rows[0][0]
+    kept = sorted(tuple(r) for r in PE.delete_by_key(spark, sf, ip=ip).collect())
+    assert kept == sorted(r for r in rows if r[0] != ip)
+    sample = [tuple(r) for r in PE.sample_rows(spark, sf, n=5, seed=3).collect()]
+    assert len(sample) == min(5, len(rows)) and all(sample.count(s) <= rows.count(s) for s in sample)
