@@ -280,7 +280,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, id_col: str =
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             ids = encode_texts(model.value, batch["text"])
             restored = pc.equal(decode_ids(model.value, ids), batch["text"].fill_null(""))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, pc.list_value_length(ids), restored], ["doc_id", "pieces", "n_pieces", "restored"])

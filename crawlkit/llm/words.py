@@ -133,7 +133,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << TOKEN_BITS) - 1), bounds
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about `most` bytes of the column's texts, or one row, and MOST_ROWS rows at most."""
     for batch in batches:
         _, offsets = text_bytes(batch[column])
