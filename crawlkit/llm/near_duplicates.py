@@ -29,9 +29,10 @@ from crawlkit.llm.components import connected_components
 from crawlkit.llm.words import TOKEN_BITS, mix, shingle_sets, slices
 from crawlkit.session import run_dir, write_parquet
 
-BUCKET_BYTES = 16 << 20  # text behind one bucket of tokens
+BUCKET_BYTES = 32 << 20  # text behind one bucket of tokens
 LEADERS = 512  # of a block in one turn
 PART = 2048  # members of a block in one task
+CELL = np.dtype([("token", "<u4"), ("held", "<u2")])
 ORDERS = (0x51ED270B9F3C2D15, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
 
 
@@ -73,41 +74,42 @@ def dealt_tokens(docs: DataFrame, size: int, bits: int) -> DataFrame:
             bucket, doc, low = bucket[order].astype(np.int32), doc[order], hashes[order].astype(np.uint32)
             run = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(doc, prepend=-1))  # tokens of one document in one bucket
             own = np.flatnonzero(np.diff(bucket[run], prepend=-1))
-            sets, sizes = fingerprints(hashes, bounds), np.diff(bounds).astype(np.int32)
+            sets = fingerprints(hashes, bounds)
             runs = np.append(own, len(run))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[run[own]]), binaries(sets[doc[run]], runs), binaries(sizes[doc[run]], runs),
+                [pa.array(bucket[run[own]]), binaries(sets[doc[run]], runs),
                  binaries(np.diff(np.append(run, len(doc))).astype(np.int32), runs),
                  binaries(low, np.append(run[own], len(doc)))],
-                ["bucket", "sets", "sizes", "counts", "tokens"])
+                ["bucket", "sets", "counts", "tokens"])
 
-    return docs.select("text").mapInArrow(deal, "bucket int, sets binary, sizes binary, counts binary, tokens binary")
+    return docs.select("text").mapInArrow(deal, "bucket int, sets binary, counts binary, tokens binary")
 
 
 def shared_tokens(dealt: DataFrame) -> DataFrame:
-    """For each set and bucket, the tokens that other sets hold too, and in how many sets each is."""
+    """(set, bucket, packed): the tokens of a set in a bucket that other sets hold too, and in how many sets each is."""
 
     def count_sets(key: tuple, table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        counts = read("counts", np.int32)
         sets, inverse = np.unique(read("sets", np.int64), return_inverse=True)
-        sizes = np.zeros(len(sets), np.int64)
-        sizes[inverse] = read("sizes", np.int32)
-        pairs = np.unique(np.repeat(inverse, counts).astype(np.uint64) | read("tokens", np.uint32).astype(np.uint64) << np.uint64(32))
-        token, own = (pairs >> np.uint64(32)).astype(np.uint32), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        pairs = np.unique(np.repeat(inverse, read("counts", np.int32)).astype(np.uint64) | read("tokens", np.uint32).astype(np.uint64) << np.uint64(32))
+        token, own = (pairs >> np.uint64(32)).astype(np.uint32), (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32)
         starts = np.flatnonzero(np.diff(token.astype(np.int64), prepend=-1))
         number = np.diff(np.append(starts, len(token)))
         held = np.repeat(number, number)
         order = np.flatnonzero(held > 1)
         order = order[np.argsort(own[order], kind="stable")]
-        token, own, held = token[order], own[order], held[order]
-        first = np.flatnonzero(np.diff(own, prepend=-1))
-        bounds = np.append(first, len(own))
-        full = token.astype(np.uint64) | np.uint64(key[0].as_py()) << np.uint64(32)
-        return pa.table({"set": sets[own[first]], "size": sizes[own[first]], "shared": np.diff(bounds),
-                         "tokens": binaries(full, bounds), "held": binaries(held.astype(np.int32), bounds)})
+        own, cells = own[order], np.zeros(len(order), CELL)
+        cells["token"], cells["held"] = token[order], np.minimum(held[order], 0xFFFF)
+        first = np.flatnonzero(np.diff(own.astype(np.int64), prepend=-1))
+        return pa.table({"set": sets[own[first]], "bucket": pa.array([key[0].as_py()] * len(first), pa.int32()), "packed": binaries(cells, np.append(first, len(own)))})
 
-    return dealt.groupBy("bucket").applyInArrow(count_sets, "set long, size long, shared long, tokens binary, held binary")
+    return dealt.groupBy("bucket").applyInArrow(count_sets, "set long, bucket int, packed binary")
+
+
+def unpack(parts: list) -> tuple[np.ndarray, np.ndarray]:
+    """The shared tokens of a set and the number of sets that hold each."""
+    cells = [np.frombuffer(x["packed"], CELL) for x in parts]
+    return np.concatenate([c["token"].astype(np.uint64) | np.uint64(x["bucket"]) << np.uint64(32) for c, x in zip(cells, parts, strict=True)]), np.concatenate([c["held"] for c in cells])
 
 
 def prefix_tokens(sets: DataFrame, percent: int) -> DataFrame:
@@ -119,8 +121,8 @@ def prefix_tokens(sets: DataFrame, percent: int) -> DataFrame:
     def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for name, size, tokens, held in zip(*(batch[c].to_pylist() for c in ("set", "size", "tokens", "held")), strict=True):
-                tokens, held = np.frombuffer(b"".join(tokens), np.uint64), np.frombuffer(b"".join(held), np.int32)
+            for name, size, parts in zip(*(batch[c].to_pylist() for c in ("set", "size", "parts")), strict=True):
+                tokens, held = unpack(parts)
                 most = size - -(-percent * size // 100) + 1 - (size - len(tokens))
                 for i, seed in enumerate(ORDERS):
                     step = held if i == 0 else np.log2(held).astype(np.int32)
@@ -149,7 +151,7 @@ def compare(percent: int):
 
     def links(part: pd.DataFrame) -> pd.DataFrame:
         part = part.drop_duplicates("set").reset_index(drop=True)
-        tokens = [np.frombuffer(b"".join(x), np.uint64) for x in part["tokens"]]
+        tokens = [unpack(x)[0] for x in part["parts"]]
         own = np.repeat(np.arange(len(part)), [len(x) for x in tokens])
         values, ids = np.unique(np.concatenate(tokens), return_inverse=True)
         ends = np.cumsum([0, *(len(x) for x in tokens)])
@@ -171,7 +173,7 @@ def compare(percent: int):
 
 
 def linked_sets(members: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Links that join the sets of members(set, size, tokens, block) as all links between them would."""
+    """Links that join the sets of members(set, size, parts, block) as all links between them would."""
     todo = members.groupBy("block").agg(F.count("*").alias("members")).where("members > 1")
     state = members.join(todo, "block").withColumn("component", F.col("set"))
     open_sets = state.select("set", "block", "component", "members")
@@ -192,7 +194,7 @@ def linked_sets(members: DataFrame, percent: int, folder: str) -> DataFrame:
                 break
             continue
         parts = F.ceil(F.col("members") / PART).cast("int")
-        full = state.select("set", "size", "tokens", "block", "members")
+        full = state.select("set", "size", "parts", "block", "members")
         lead = full.join(leaders.select("set"), "set").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
         rest = full.join(leaders.select("block").distinct(), "block", "left_semi").withColumn("part", F.pmod(F.xxhash64("set"), parts).cast("int"))
         rows = lead.withColumn("leader", F.lit(True)).unionByName(rest.join(leaders.select("set"), "set", "left_anti").withColumn("leader", F.lit(False)))
@@ -223,9 +225,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = dealt_tokens(docs, size, min(16, int(volume // BUCKET_BYTES).bit_length()))
     shared = shared_tokens(dealt).groupBy("set").agg(
-        F.first("size").alias("size"), F.sum("shared").alias("shared"), F.collect_list("tokens").alias("tokens"), F.collect_list("held").alias("held"))
-    sets = write_parquet(shared.where(F.col("shared") * 100 >= F.col("size") * percent).drop("shared"), f"{folder}/sets")
-    members = write_parquet(sets.drop("held").join(blocks(sets, percent, folder), "set"), f"{folder}/members")
+        (F.sum(F.octet_length("packed")) / CELL.itemsize).alias("shared"), F.collect_list(F.struct("bucket", "packed")).alias("parts"))
+    sizes = rows.groupBy("set").agg(F.first("n_shingles").alias("size"))
+    sets = write_parquet(shared.join(sizes, "set").where(F.col("shared") * 100 >= F.col("size") * percent).drop("shared"), f"{folder}/sets")
+    members = write_parquet(sets.join(blocks(sets, percent, folder), "set"), f"{folder}/members")
     links = linked_sets(members, percent, folder)
     classes = rows.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"))
     if links is not None:
