@@ -123,7 +123,7 @@ def learn(docs: DataFrame, lang: str = "lang", text: str = "text", rows_each: in
         yield pa.RecordBatch.from_pydict({"grams": [grams.tobytes()], "scripts": [scripts.tobytes()]})
 
     grams, scripts = np.zeros((len(languages), 1 << BITS)), np.zeros((len(languages), len(SCRIPTS) + 2))
-    for row in sample.coalesce(32).mapInArrow(count, "grams binary, scripts binary").toLocalIterator():
+    for row in sample.coalesce(32).mapInArrow(count, "grams binary, scripts binary").collect():
         grams += np.frombuffer(row["grams"], np.int32).reshape(grams.shape)
         scripts += np.frombuffer(row["scripts"], np.int64).reshape(scripts.shape)
     total = grams.sum(1, keepdims=True)
