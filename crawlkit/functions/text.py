@@ -16,6 +16,7 @@ TAG = r"</?[^ >/][^>]*>"
 # year/month/day as written on the blog pages.
 DATE = r"\d{4}/\d{1,2}/\d{1,2}"
 # Leading or trailing Unicode white space (Python's str.strip set).
+NOT_SPACE = r"(?U)[^\s\x1c-\x1f]"
 EDGE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 # Text meaning "comment" in a tag list, and "view map" in an address.
 COMMENT_WORD = "评论"

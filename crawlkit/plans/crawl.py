@@ -169,10 +169,11 @@ def next_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None
     cands = seeds.unionByName(links).withColumn("canonical", canonical_url(F.col("url")))
     seen = read_table(spark, data_dir, "seen_requests").select(canonical_url(F.col("url")).alias("canonical")) \
         .distinct()
-    fresh = cands.join(seen, "canonical", "left_anti")
-    first = fresh.groupBy("canonical").agg(
+    # One row per URL before the join, so a URL that every page links does not reach it once per link.
+    first = cands.groupBy("canonical").agg(
         F.min_by("route", F.struct("stage", "fetched_at", "response_id", "pos", "route")).alias("route"))
-    out = first.select(F.col("canonical").alias("url"), "route", F.lit(False).alias("dont_filter")).unionByName(
+    fresh = first.join(seen, "canonical", "left_anti")
+    out = fresh.select(F.col("canonical").alias("url"), "route", F.lit(False).alias("dont_filter")).unionByName(
         starts.filter(F.col("dont_filter")).select("url", "route", "dont_filter"))
     return run.write(out, "frontier")
 

@@ -127,7 +127,8 @@ def build_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None
     if not write_tables:
         return latest.select(*ANSWER_COLUMNS)
     run = Run(spark, "build_answers", out_dir)
-    bad = pages.filter(~R.is_json_object(F.col("body")))
+    answers = F.from_json("body", "data array<string>")["data"]
+    bad = pages.filter(~R.is_json_object(F.col("body")) | answers.isNull())
     run.write(_rejects(bad, "answers", "build_answers", F.lit("unparseable")), "rejects")
     return run.write(latest.select(*ANSWER_COLUMNS), "answers")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlkit.functions import text as C
 from crawlkit.functions.urls import url_id as md5_id
+from crawlkit.operators.links import BROADCAST_ROWS
 from crawlkit.operators.merge import keep_latest_by_key
 from crawlkit.operators.records import is_json_object
 from crawlkit.plans import records as PR
@@ -16,7 +17,7 @@ from crawlkit.sources.tables import JSON_ROUTES, read_captures, read_table
 
 def reject_reason(df: DataFrame, check_json: bool = False):
     """Why a capture is rejected, checked in order; NULL for a clean capture."""
-    blank = F.col("body").isNull() | (C.unicode_trim(F.col("body")) == "")
+    blank = F.col("body").isNull() | ~F.col("body").rlike(C.NOT_SPACE)
     reason = (F.when(F.col("route").isNull(), F.lit("no_route"))
               .when(F.col("status").isNull() | ~F.col("status").between(200, 299), F.lit("bad_status"))
               .when(blank, F.lit("no_body")))
@@ -29,19 +30,27 @@ def reject_reason(df: DataFrame, check_json: bool = False):
 def ingest_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read captures with the declared schema, drop copies, quarantine bad rows, write the clean table.
 
-    This is the one job that shuffles page bodies (to drop copies of a
-    response).  The clean table is written as ``captures.parquet`` in the
-    run folder, partitioned by route: a folder holding it can be passed as
-    ``data_dir`` to the other jobs, whose route filters then prune to the
-    files of their route instead of scanning every capture.
+    Copies of a response are found on ids alone, and only the bodies of
+    repeated responses are shuffled to keep one of each.  The clean table is
+    written as ``captures.parquet`` in the run folder, partitioned by route: a
+    folder holding it can be passed as ``data_dir`` to the other jobs, whose
+    route filters then prune to the files of their route instead of scanning
+    every capture.
     """
     run = Run(spark, "ingest_captures", out_dir)
-    caps = read_captures(spark, data_dir).dropDuplicates(["response_id"])
+    caps = read_captures(spark, data_dir)
     tagged = caps.withColumn("reason", reject_reason(caps))
     rejects = tagged.filter(F.col("reason").isNotNull()).select(
         "response_id", "route", F.lit("ingest_captures").alias("stage"), "reason", "url")
-    run.write(rejects, "rejects")
-    clean = tagged.filter(F.col("reason").isNull()).drop("reason")
+    run.write(rejects.dropDuplicates(["response_id"]), "rejects")
+    clean = tagged.filter(F.col("reason").isNull()).select(*caps.columns)
+    repeated = run.write(caps.groupBy("response_id").count().filter("count > 1").select("response_id"), "repeated")
+    if repeated.count() <= BROADCAST_ROWS:
+        ids = F.broadcast(repeated)
+        once = clean.join(ids, "response_id", "left_semi").dropDuplicates(["response_id"])
+        clean = clean.join(ids, "response_id", "left_anti").unionByName(once)
+    else:
+        clean = clean.dropDuplicates(["response_id"])
     clean.write.mode("overwrite").partitionBy("route").parquet(run.path("captures.parquet"))
     back = read_captures(spark, run.root)
     return back.select("response_id", "url", "request_url", "route", "status", "body", "fetched_at")
@@ -175,11 +184,16 @@ def answer_stats_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_collection(spark: SparkSession, data_dir: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a stored collection back; without ``path`` the clean response table of an ingest run."""
+def scan_collection(spark: SparkSession, data_dir: str, path: str | None = None, fmt: str = "parquet",
+                    schema: str | None = None) -> DataFrame:
+    """Read a stored collection back; without ``path`` the clean response table of an ingest run.
+
+    ``schema`` declares the columns of formats that carry none, such as JSON, and saves a scan to infer them.
+    """
     if path is None:
         return ingest_captures(spark, data_dir)
-    return spark.read.format(fmt).load(path)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.format(fmt).load(path)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) for the reports above.

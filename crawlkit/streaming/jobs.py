@@ -25,7 +25,8 @@ VER = ("fetched_at", "response_id")
 
 def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Captures under ``path`` (a folder, a glob or one file) as a stream, read with the declared schema."""
-    r = spark.readStream.schema(CAPTURES)
+    # Late files count however old they are: by default a file a week older than the newest one is skipped silently.
+    r = spark.readStream.schema(CAPTURES).option("maxFileAge", "36500d")
     path = path.rstrip("/")
     if path.endswith(".parquet"):
         # A single file: read it through a one-name glob so its folder can be the base path.

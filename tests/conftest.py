@@ -42,12 +42,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="crawlkit-case-")
-
-
-def write_tables(spark, folder, **tables):
-    """Write small made-up tables as ``<folder>/<name>.parquet`` with the declared schemas."""
-    from crawlkit.sources.tables import SCHEMAS
-    for name, rows in tables.items():
-        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(
-            f"{folder}/{name}.parquet")
-    return folder

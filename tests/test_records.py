@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import write_tables
+from made_up_tables import write_tables
 
 from crawlkit.plans import crawl, merges, records, reports
 
@@ -103,6 +103,27 @@ def test_ingest_partitions_ids(spark, scratch):
     assert (one.response_id, one.versions) == (1, 2)
 
 
+def test_ingest_rejects_carry_no_bodies_through_a_shuffle(spark, scratch, monkeypatch):
+    plans = []
+    write = reports.Run.write
+    monkeypatch.setattr(reports.Run, "write", lambda self, df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(self, df, name))
+    reports.ingest_captures(spark, tables(spark, scratch))
+    exchanges = [line for plan in plans for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for plan in plans:
+        above_scan = plan.split("Exchange hashpartitioning")[0]
+        assert "body" not in above_scan
+
+
+def test_bad_answer_pages_go_to_rejects(spark, scratch):
+    """Made-up API pages without a list of answers."""
+    url = "https://qa.example.com/api/answers"
+    bodies = ['{"data": []}', '{"data": {"id": 1}}', '{"paging": {}}', '{"data": "["}', "[1]", '{"data": null}']
+    d = write_tables(spark, scratch, captures=[cap(i, url, "answers", body) for i, body in enumerate(bodies)])
+    records.build_answers(spark, d, out_dir=f"{scratch}/out")
+    assert {r.response_id for r in spark.read.parquet(f"{scratch}/out/rejects").collect()} == {1, 2, 3, 4, 5}
+
+
 def test_jobs_prune_to_their_route_on_the_clean_table(spark, scratch, capsys):
     from crawlkit.sources.tables import usable_pages
 

@@ -4,6 +4,7 @@ import os
 import shutil
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from crawlkit.plans import merges, records
@@ -34,6 +35,20 @@ def rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+@pytest.mark.parametrize("job", [jobs.stream_captures_to_records, jobs.stream_upsert_questions, jobs.stream_dedup_urls])
+def test_file_a_month_older_than_the_newest_counts(spark, sf001, scratch, job):
+    staged, files = split_source(spark, sf001, scratch, parts=2)
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    feed(staged, files[:1], source)
+    job(spark, sf001, out_dir=out, source=source)
+    feed(staged, files[1:], source)
+    old = time.time() - 30 * 86400
+    os.utime(f"{source}/{files[1]}", (old, old))
+    got = job(spark, sf001, out_dir=out, source=source)
+    want = job(spark, sf001, out_dir=f"{scratch}/whole", source=staged)
+    assert rows(got, got.columns) == rows(want, got.columns)
+
+
 def test_upsert_stream_with_restart_equals_batch(spark, sf001, scratch):
     staged, files = split_source(spark, sf001, scratch)
     source, out = f"{scratch}/source", f"{scratch}/out"
