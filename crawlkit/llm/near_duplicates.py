@@ -22,7 +22,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlkit.llm.components import connected_components
@@ -135,15 +135,16 @@ def prefix_tokens(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def blocks(sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """(set, block): sets that are tied together by prefix tokens under every order."""
+    """(set, block, members): sets that are tied together by prefix tokens under every order, in blocks of two or more."""
     prefixes = write_parquet(prefix_tokens(sets, percent), f"{folder}/prefixes")
     first = prefixes.groupBy("order", "token").agg(F.min("set").alias("first"), F.count("*").alias("n")).where("n > 1")
     ties = write_parquet(prefixes.join(first, ["order", "token"]).where("set != first").select("order", "set", "first").distinct(),
                          f"{folder}/ties")
     edges = ties.select(F.struct("order", "set").alias("a"), F.struct("order", F.col("first").alias("set")).alias("b"))
-    return connected_components(edges, f"{folder}/blocks").groupBy(F.col("node.set").alias("set")).agg(
+    tied = write_parquet(connected_components(edges, f"{folder}/blocks").groupBy(F.col("node.set").alias("set")).agg(
         F.count("*").alias("orders"), F.xxhash64(F.sort_array(F.collect_list("component"))).alias("block")).where(
-        F.col("orders") == len(ORDERS)).drop("orders")
+        F.col("orders") == len(ORDERS)).drop("orders"), f"{folder}/tied")
+    return tied.join(tied.groupBy("block").agg(F.count("*").alias("members")).where("members > 1"), "block")
 
 
 def compare(percent: int):
@@ -172,40 +173,43 @@ def compare(percent: int):
     return links
 
 
+def chosen(turn: int, waiting: str) -> Column:
+    """Whether a set leads in a turn: about LEADERS of the `waiting` sets of each block do, chosen by hash."""
+    return F.pmod(F.xxhash64("set", F.lit(turn)), F.lit(1 << 20)) * F.col(waiting) < F.lit(LEADERS << 20)
+
+
 def linked_sets(members: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Links that join the sets of members(set, size, parts, block) as all links between them would."""
-    todo = members.groupBy("block").agg(F.count("*").alias("members")).where("members > 1")
-    state = members.join(todo, "block").withColumn("component", F.col("set"))
-    open_sets = state.select("set", "block", "component", "members")
-    done, links = None, None
+    """Links that join the sets of members(set, size, parts, block, members) as all links between them would.
+
+    The first turn needs no join: small blocks are compared whole. Later turns read large blocks alone.
+    """
+    large = members.where(F.col("members") > LEADERS)
+    rows = members.withColumn("leader", chosen(0, "members"))
+    done = rows.where("leader").select("set")
+    open_sets, links = None, None
     for turn in count():
-        waiting = open_sets if done is None else open_sets.join(done, "set", "left_anti")
         if turn:
             sizes = open_sets.groupBy("block", "component").agg(F.count("*").alias("n")).groupBy("block").agg(
                 F.max_by("component", F.struct("n", "component")).alias("largest"))
-            waiting = waiting.join(sizes, "block").where("component != largest")
-        # A turn takes about LEADERS sets of each block, chosen by hash.
-        share = waiting.groupBy("block").agg(F.count("*").alias("waiting"))
-        leaders = write_parquet(waiting.join(share, "block").where(
-            F.pmod(F.xxhash64("set", F.lit(turn)), F.lit(1 << 20)) * F.col("waiting") < F.lit(LEADERS << 20)).select("set", "block"),
-            f"{folder}/leaders-{turn}")
-        if leaders.isEmpty():
-            if waiting.isEmpty():
-                break
-            continue
+            waiting = open_sets.join(done, "set", "left_anti").join(sizes, "block").where("component != largest")
+            share = waiting.groupBy("block").agg(F.count("*").alias("waiting"))
+            leaders = write_parquet(waiting.join(share, "block").where(chosen(turn, "waiting")).select("set", "block"), f"{folder}/leaders-{turn}")
+            if leaders.isEmpty():
+                if waiting.isEmpty():
+                    break
+                continue
+            done = done.unionByName(leaders.select("set"))
+            rows = large.join(leaders.select("block").distinct(), "block", "left_semi").join(
+                leaders.select("set", F.lit(True).alias("leader")), "set", "left").withColumn("leader", F.coalesce("leader", F.lit(False)))
         parts = F.ceil(F.col("members") / PART).cast("int")
-        full = state.select("set", "size", "parts", "block", "members")
-        lead = full.join(leaders.select("set"), "set").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        rest = full.join(leaders.select("block").distinct(), "block", "left_semi").withColumn("part", F.pmod(F.xxhash64("set"), parts).cast("int"))
-        rows = lead.withColumn("leader", F.lit(True)).unionByName(rest.join(leaders.select("set"), "set", "left_anti").withColumn("leader", F.lit(False)))
-        found = write_parquet(rows.groupBy("block", "part").applyInPandas(compare(percent), "a long, b long"), f"{folder}/links-{turn}")
+        dealt = rows.withColumn("part", F.explode(F.when(F.col("leader"), F.sequence(F.lit(0), parts - 1)).otherwise(
+            F.array(F.pmod(F.xxhash64("set"), parts).cast("int")))))
+        found = write_parquet(dealt.groupBy("block", "part").applyInPandas(compare(percent), "a long, b long"), f"{folder}/links-{turn}")
         links = found if links is None else links.unionByName(found)
-        done = leaders.select("set") if done is None else done.unionByName(leaders.select("set"))
-        large = state.where(F.col("members") > LEADERS).select("set", "block", "members")
-        if large.isEmpty():
+        if not turn and large.isEmpty():
             break
         named = connected_components(links, f"{folder}/turn-{turn}").withColumnRenamed("node", "set")
-        open_sets = write_parquet(large.join(named, "set", "left").withColumn("component", F.coalesce("component", "set")),
+        open_sets = write_parquet(large.select("set", "block").join(named, "set", "left").withColumn("component", F.coalesce("component", "set")),
                                   f"{folder}/open-{turn}")
     return links
 
