@@ -4,46 +4,43 @@ Recursive SQL cannot drop visited nodes, so traversal is a loop: the current
 level joins the edges, nodes already visited are removed with an anti-join,
 and the new level is written to the run folder.  Writing each level cuts the
 lineage (a lost executor recomputes one level, not the whole walk); the write
-observes its own row count, which is the stop test.  The edge table is hash-partitioned by source
-once and persisted, so each level shuffles only the small frontier side.
+observes its own row count, which is the stop test.  The edge table is written once, spread evenly whatever the
+degree of its nodes: a small frontier is broadcast to it, and in larger joins Spark splits the edges of a hot node.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crawlkit.session import write_parquet
+
 
 def reachable(spark: SparkSession, edges: DataFrame, seeds: DataFrame, levels_path: str,
-              max_depth: int | None = None, partitions: int | None = None) -> DataFrame:
+              max_depth: int | None = None) -> DataFrame:
     """Nodes reachable from ``seeds`` along ``edges(src, dst)`` with their shortest depth.
 
     ``seeds`` has one column ``node``.  Returns ``(node, depth)``; the seeds
     are at depth 0.  Stops when a level is empty or at ``max_depth``.
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct() \
-        .repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        level0 = seeds.select(F.col("node")).filter(F.col("node").isNotNull()).distinct()
-        node_type = level0.schema["node"].dataType.simpleString()
-        level0.write.mode("overwrite").parquet(f"{levels_path}/depth=0")
-        depth = 0
-        while max_depth is None or depth < max_depth:
-            frontier = spark.read.schema(f"node {node_type}").parquet(f"{levels_path}/depth={depth}")
-            visited = spark.read.schema(f"node {node_type}, depth int").parquet(levels_path).select("node")
-            nxt = frontier.join(e, frontier["node"] == e["src"]).select(F.col("dst").alias("node")).distinct()
-            nxt = nxt.join(visited, "node", "left_anti")
-            depth += 1
-            # The write reports its own row count, so the stop test costs no extra job.
-            seen = Observation(f"level_{depth}")
-            nxt.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-                f"{levels_path}/depth={depth}")
-            if seen.get["rows"] == 0:
-                break
-    finally:
-        e.unpersist()
+    e = write_parquet(edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(),
+                      f"{levels_path}-edges")
+    level0 = seeds.select(F.col("node")).filter(F.col("node").isNotNull()).distinct()
+    node_type = level0.schema["node"].dataType.simpleString()
+    level0.write.mode("overwrite").parquet(f"{levels_path}/depth=0")
+    depth = 0
+    while max_depth is None or depth < max_depth:
+        frontier = spark.read.schema(f"node {node_type}").parquet(f"{levels_path}/depth={depth}")
+        visited = spark.read.schema(f"node {node_type}, depth int").parquet(levels_path).select("node")
+        nxt = frontier.join(e, frontier["node"] == e["src"]).select(F.col("dst").alias("node")).distinct()
+        nxt = nxt.join(visited, "node", "left_anti")
+        depth += 1
+        # The write reports its own row count, so the stop test costs no extra job.
+        seen = Observation(f"level_{depth}")
+        nxt.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            f"{levels_path}/depth={depth}")
+        if seen.get["rows"] == 0:
+            break
     return spark.read.schema(f"node {node_type}, depth int").parquet(levels_path)
 
 
@@ -61,9 +58,9 @@ def chain_shortcuts(spark: SparkSession, chain: DataFrame, path: str, max_rounds
     """
     step = chain.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     single = step.groupBy("src").agg(F.count(F.lit(1)).alias("_n"), F.first("dst").alias("dst")) \
-        .filter(F.col("_n") == 1).select("src", "dst", F.lit(1).alias("w"))
+        .filter(F.col("_n") == 1).select("src", "dst", F.lit(1).cast("long").alias("w"))
     src_type = single.schema["src"].dataType.simpleString()
-    schema = f"src {src_type}, dst {src_type}, w int"
+    schema = f"src {src_type}, dst {src_type}, w long"
     seen = Observation("chain_steps")
     single.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{path}/round=0")
     steps = seen.get["rows"]
@@ -84,7 +81,7 @@ def chain_shortcuts(spark: SparkSession, chain: DataFrame, path: str, max_rounds
 
 
 def shortest_depths(spark: SparkSession, edges: DataFrame, seeds: DataFrame, path: str,
-                    max_depth: int | None = None, partitions: int | None = None) -> DataFrame:
+                    max_depth: int | None = None) -> DataFrame:
     """Exact hop distances from ``seeds`` over weighted ``edges(src, dst, w)``, each ``w >= 1``.
 
     Frontier-based relaxation: each round joins the nodes whose distance
@@ -96,35 +93,30 @@ def shortest_depths(spark: SparkSession, edges: DataFrame, seeds: DataFrame, pat
     back from there, so a lost executor recomputes at most one round.
     Returns ``(node, depth)``.
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.select("src", "dst", "w").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()) \
-        .groupBy("src", "dst").agg(F.min("w").alias("w")) \
-        .repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        level0 = seeds.select(F.col("node")).filter(F.col("node").isNotNull()).distinct()
-        node_type = level0.schema["node"].dataType.simpleString()
-        schema = f"node {node_type}, depth int"
-        level0.select("node", F.lit(0).alias("depth")).write.mode("overwrite").parquet(f"{path}/round=0")
-        r = 0
-        while True:
-            frontier = spark.read.schema(schema).parquet(f"{path}/round={r}")
-            known = spark.read.schema(schema + ", round int").parquet(path).select(
-                F.col("node").alias("k_node"), F.col("depth").alias("k_depth"))
-            cand = frontier.join(e, frontier["node"] == e["src"]).select(
-                F.col("dst").alias("node"), (F.col("depth") + F.col("w")).alias("depth"))
-            if max_depth is not None:
-                cand = cand.filter(F.col("depth") <= max_depth)
-            cand = cand.groupBy("node").agg(F.min("depth").alias("depth"))
-            # Keep a candidate only when no recorded distance of its node is as short.
-            better = cand.join(known, (cand["node"] == known["k_node"]) & (known["k_depth"] <= cand["depth"]),
-                               "left_anti")
-            r += 1
-            got = Observation(f"relax_round_{r}")
-            better.observe(got, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-                f"{path}/round={r}")
-            if got.get["rows"] == 0:
-                break
-    finally:
-        e.unpersist()
+    e = write_parquet(edges.select("src", "dst", "w").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+                      .groupBy("src", "dst").agg(F.min("w").alias("w")), f"{path}-edges")
+    level0 = seeds.select(F.col("node")).filter(F.col("node").isNotNull()).distinct()
+    node_type = level0.schema["node"].dataType.simpleString()
+    schema = f"node {node_type}, depth long"
+    level0.select("node", F.lit(0).cast("long").alias("depth")).write.mode("overwrite").parquet(f"{path}/round=0")
+    r = 0
+    while True:
+        frontier = spark.read.schema(schema).parquet(f"{path}/round={r}")
+        known = spark.read.schema(schema + ", round int").parquet(path).select(
+            F.col("node").alias("k_node"), F.col("depth").alias("k_depth"))
+        cand = frontier.join(e, frontier["node"] == e["src"]).select(
+            F.col("dst").alias("node"), (F.col("depth") + F.col("w")).alias("depth"))
+        if max_depth is not None:
+            cand = cand.filter(F.col("depth") <= max_depth)
+        cand = cand.groupBy("node").agg(F.min("depth").alias("depth"))
+        # Keep a candidate only when no recorded distance of its node is as short.
+        better = cand.join(known, (cand["node"] == known["k_node"]) & (known["k_depth"] <= cand["depth"]),
+                           "left_anti")
+        r += 1
+        got = Observation(f"relax_round_{r}")
+        better.observe(got, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            f"{path}/round={r}")
+        if got.get["rows"] == 0:
+            break
     return spark.read.schema(schema + ", round int").parquet(path).groupBy("node").agg(
-        F.min("depth").alias("depth"))
+        F.min("depth").cast("int").alias("depth"))

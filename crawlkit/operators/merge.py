@@ -1,7 +1,7 @@
 """Keyed merges of record versions: keep-first, keep-latest and SQL-style upserts.
 
 Rows have no arrival order in Spark, so every merge orders versions by
-``ver = struct(fetched_at, response_id[, pos])``.  All merges are one hash
+``ver = struct(fetched_at, response_id[, pos])``.  All merges are one
 aggregation with ``min_by``/``max_by``: both have partial (map-side)
 aggregation, so a key holding a large share of all rows is reduced on every
 map task before the shuffle and never gathered into one task.  Exact copies
@@ -56,6 +56,16 @@ def upsert_by_key(df: DataFrame, keys: Sequence[str], kept: Sequence[str], refre
                     *[F.col("_l")[c].alias(c) for c in refreshed])
 
 
-def drop_copies(df: DataFrame, keys: Sequence[str] = ("response_id",)) -> DataFrame:
-    """Drop repeated rows of one capture (exact copies share their response id)."""
-    return df.dropDuplicates(list(keys))
+def update_stored(stored: DataFrame, new: DataFrame, key: str, refreshed: Sequence[str]) -> DataFrame:
+    """Insert-or-update of ``new`` rows into a stored table, both with one row per key.
+
+    New keys are added.  Of stored ones only the ``refreshed`` columns take new values, NULL included.
+    """
+    cols = [c for c in new.columns if c != key]
+    both = stored.select(key, F.struct(*cols).alias("_old")).join(new.select(key, F.struct(*cols).alias("_new")), key, "full")
+
+    def value(c: str) -> Column:
+        first, other = ("_new", "_old") if c in refreshed else ("_old", "_new")
+        return F.when(F.col(first).isNotNull(), F.col(first)[c]).otherwise(F.col(other)[c]).alias(c)
+
+    return both.select(key, *map(value, cols))

@@ -10,6 +10,7 @@ from crawlkit.operators.merge import keep_first_by_key, keep_latest_by_key, upse
 from crawlkit.plans import records as PR
 from crawlkit.plans.run import Run
 from crawlkit.session import write_parquet
+from crawlkit.sinks.files import add_unstored
 from crawlkit.sources.tables import read_captures
 
 
@@ -70,12 +71,13 @@ def upsert_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOB_KEPT = ("url", "title", "salary", "job_city", "company_name", "crawl_time")
+JOB_REFRESHED = ("job_desc",)
 
 
 def upsert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job versions merged: everything from the first version except the refreshed description."""
     versions = PR.job_versions(spark, data_dir).filter(F.col("job_id").isNotNull())
-    return upsert_by_key(versions, ["job_id"], JOB_KEPT, ("job_desc",))
+    return upsert_by_key(versions, ["job_id"], JOB_KEPT, JOB_REFRESHED)
 
 
 def delta_from_previous(df: DataFrame, key: str, value: str, order: tuple[str, ...], path: str) -> DataFrame:
@@ -115,7 +117,10 @@ def question_count_history(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def write_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
                       ) -> DataFrame:
-    """One collection folder per record kind, first version of each key kept; endpoints appended."""
+    """One collection folder per record kind, first version of each key kept; endpoints appended.
+
+    A key that an earlier run stored under ``out_dir`` stays as it is; only new keys are added.
+    """
     run = Run(spark, "write_collections", out_dir)
     kinds = {
         "articles": (PR.article_versions(spark, data_dir), "url_object_id", ("fetched_at", "response_id")),
@@ -128,8 +133,8 @@ def write_collections(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = None
     for kind, (versions, key, order) in kinds.items():
         first = keep_first_by_key(versions, [key], [c for c in versions.columns if c != key], order=order)
-        first.write.mode("overwrite").format(fmt).save(run.path(kind))
-        back = spark.read.format(fmt).load(run.path(kind)).select(
+        add_unstored(first, run.path(kind), key, fmt)
+        back = spark.read.schema(first.schema).format(fmt).load(run.path(kind)).select(
             F.lit(kind).alias("kind"), F.col(key).cast("string").alias("doc_id"), "response_id")
         out = back if out is None else out.unionByName(back)
     PR.endpoint_rows(spark, data_dir).select("response_id", "ip", "port", "proxy_type", "speed") \

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlkit.operators.merge import update_stored
 from crawlkit.plans import merges as PM
 from crawlkit.plans import records as PR
 from crawlkit.plans.documents import search_docs
 from crawlkit.plans.run import Run
+from crawlkit.session import newest
 from crawlkit.sinks import files as K
 from crawlkit.sinks.jdbc import write_jdbc
 
@@ -47,25 +49,30 @@ def write_search_bulk(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 SQL_TABLES = {
-    "jobbole": ("url_object_id", PM.upsert_articles),
-    "question": ("question_id", PM.upsert_questions),
-    "answer": ("answer_id", PM.upsert_answers),
-    "lagou_job": ("job_id", PM.upsert_jobs),
+    "jobbole": ("url_object_id", PM.upsert_articles, PM.ARTICLE_REFRESHED),
+    "question": ("question_id", PM.upsert_questions, PM.QUESTION_REFRESHED),
+    "answer": ("answer_id", PM.upsert_answers, PM.ANSWER_REFRESHED),
+    "lagou_job": ("job_id", PM.upsert_jobs, PM.JOB_REFRESHED),
 }
 
 
 def export_sql_rows(spark: SparkSession, data_dir: str, jdbc_url: str | None = None, out_dir: str | None = None,
                     properties: dict | None = None) -> DataFrame:
-    """Merged article, question, answer and job rows written as SQL tables.
+    """Article, question, answer and job rows inserted into SQL tables, or updated where their key is stored.
 
-    With ``jdbc_url`` each merged snapshot replaces its SQL table over JDBC;
-    without one the snapshots are written as Parquet tables named like the
-    SQL tables.  Returns the row count written per table.
+    Every export is written as ``<table>/export=<number>`` under ``out_dir``; the highest number is the whole current
+    table.  With ``jdbc_url`` the stored rows come from the SQL table instead, which must exist, and the merged rows
+    replace it.  Should that write break off, the written export still holds all rows.  Returns the rows per table.
     """
     run = Run(spark, "export_sql_rows", out_dir)
     out = None
-    for table, (key, build) in SQL_TABLES.items():
-        rows = run.write(build(spark, data_dir), table)
+    for table, (key, build, refreshed) in SQL_TABLES.items():
+        new, last = build(spark, data_dir), newest(spark, run.path(table), "export")
+        if jdbc_url:
+            new = update_stored(spark.read.jdbc(jdbc_url, table, properties=properties or {}), new, key, refreshed)
+        elif last is not None:
+            new = update_stored(spark.read.parquet(run.path(f"{table}/export={last}")), new, key, refreshed)
+        rows = run.write(new, f"{table}/export={0 if last is None else last + 1}")
         if jdbc_url:
             write_jdbc(rows, jdbc_url, table, properties)
         summary = rows.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,3 +62,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     w.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
         df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def newest(spark: SparkSession, path: str, name: str) -> int | None:
+    """The greatest number among the Parquet folders ``<path>/<name>=<number>``, by listing files; None without any."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return max((int(m[1]) for f in files if (m := re.search(rf"/{name}=(\d+)/[^/]*$", f))), default=None)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from crawlkit.operators.search import bulk_lines
 
@@ -60,13 +61,12 @@ def read_bulk(spark: SparkSession, path: str, doc_schema: str) -> DataFrame:
     return actions.join(docs, ["index", "id"])
 
 
-def write_collection(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Store a record table as a collection folder (``append`` adds rows, as for endpoints)."""
-    df.write.mode(mode).format(fmt).save(path)
-
-
-def read_collection(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    r = spark.read.format(fmt)
-    if schema is not None:
-        r = r.schema(schema)
-    return r.load(path)
+def add_unstored(rows: DataFrame, path: str, key: str, fmt: str = "parquet") -> None:
+    """Append the rows whose ``key`` the collection folder does not hold yet."""
+    try:
+        stored = rows.sparkSession.read.schema(rows.schema).format(fmt).load(path).select(key)
+        rows = rows.join(stored, key, "left_anti")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows.write.mode("append").format(fmt).save(path)

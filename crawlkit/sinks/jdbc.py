@@ -1,10 +1,7 @@
-"""SQL table sink: merged snapshots written over JDBC in batches.
+"""SQL table sink: whole merged tables written over JDBC in batches.
 
-The SQL writers of a crawl insert one row per statement with
-insert-or-update semantics.  Here the merge happens in Spark (the upsert
-operators), and the merged snapshot replaces the table in batched writes
-spread over ``num_partitions`` connections, which gives the same final
-table without a round trip per row.
+Rows are merged with the stored ones in Spark, which gives the same table as
+one insert-or-update statement per row without a round trip for each.
 """
 
 from __future__ import annotations

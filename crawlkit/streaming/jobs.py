@@ -8,7 +8,6 @@ every merge reduces by version.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,12 +82,9 @@ def stream_captures_to_records(spark: SparkSession, data_dir: str, out_dir: str
     tables = record_tables(spark, run.path("tables"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for table, extract in tables.values():
-                table.merge_batch(extract(batch), batch_id)
-        finally:
-            batch.unpersist()
+        # Each table reads the batch's files for itself: keeping page bodies of a whole backlog would cost more.
+        for table, extract in tables.values():
+            table.merge_batch(extract(batch), batch_id)
 
     stream = read_capture_stream(spark, source or _source(data_dir), max_files_per_trigger)
     run_available(stream, process, run.path("checkpoint"))

@@ -3,13 +3,12 @@
 Every merge used with it is an order-insensitive reduction by version
 (min/max by ``(fetched_at, response_id)``): merging merged rows again, in
 any grouping, gives the same table.  So a batch never rewrites the table.
-Its records are reduced once and written as that batch's delta under
-``deltas/batch=<id>``; every ``compact_every`` batches the current table is
-written as a new base under ``bases/batch=<id>``.  A batch therefore costs
-work in proportion to its own size, with the table rewritten only at
-compaction, and replaying a batch after a failure rewrites the same delta.
-The deltas and bases are the table's versions: the table as of any batch is
-the latest base at or before it merged with the deltas after that base.
+Its records are reduced once and written as ``tier=0/batch=<id>``.  Every
+``fan_in`` folders of one tier are merged into one of the next, named after
+their last batch, so a record is rewritten once per tier: a number of times
+that grows with the logarithm of the number of batches.  Replaying a batch
+after a failure rewrites the same folders.  No folder is replaced by later
+batches, so the table as of any batch can be read from a few of them.
 """
 
 from __future__ import annotations
@@ -17,38 +16,32 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from crawlkit.session import newest
 
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
-                 merge: Callable[[DataFrame], DataFrame] | None, compact_every: int = 8):
+                 merge: Callable[[DataFrame], DataFrame] | None, fan_in: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.merge = merge
-        self.compact_every = compact_every
+        self.fan_in = fan_in
 
-    def _versions(self, kind: str, upto: int | None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.path}/{kind}")
-        except AnalysisException:
-            return None
-        return df if upto is None else df.filter(F.col("batch") <= upto)
+    def _folder(self, tier: int, batch_id: int) -> str:
+        return f"{self.path}/tier={tier}/batch={batch_id}"
 
-    def _assemble(self, upto: int | None) -> DataFrame | None:
-        bases = self._versions("bases", upto)
-        deltas = self._versions("deltas", upto)
-        if deltas is None:
-            return None
-        if bases is not None:
-            last = bases.agg(F.max("batch")).first()[0]
-            if last is not None:
-                base = bases.filter(F.col("batch") == last).drop("batch")
-                newer = deltas.filter(F.col("batch") > last).drop("batch")
-                return self.merge(base.unionByName(newer))
-        return self.merge(deltas.drop("batch"))
+    def _cover(self, batches: int) -> list[str]:
+        """The fewest folders that together hold the first ``batches`` batches."""
+        folders, done, tier = [], 0, 0
+        while self.fan_in ** (tier + 1) <= batches:
+            tier += 1
+        for t in range(tier, -1, -1):
+            while done + self.fan_in**t <= batches:
+                done += self.fan_in**t
+                folders.append(self._folder(t, done - 1))
+        return folders
 
     def read(self) -> DataFrame | None:
         """The current table, or None before the first batch."""
@@ -56,18 +49,20 @@ class KeyedTable:
 
     def as_of(self, batch_id: int | None) -> DataFrame | None:
         """The table as it stood after micro-batch ``batch_id`` (the latest when None)."""
-        return self._assemble(batch_id)
+        last = newest(self.spark, f"{self.path}/tier=0", "batch")
+        if last is None:
+            return None
+        upto = last if batch_id is None else min(batch_id, last)
+        return self.merge(self.spark.read.parquet(*self._cover(upto + 1)))
 
     def merge_batch(self, records: DataFrame, batch_id: int) -> None:
-        """Write the batch's reduced records as its delta; compact every ``compact_every`` batches."""
-        reduced = self.merge(records)
-        if batch_id == 0:
-            # An empty first base, so the table's folders exist from the first batch on.
-            reduced.limit(0).write.mode("overwrite").parquet(f"{self.path}/bases/batch=-1")
-        reduced.write.mode("overwrite").parquet(f"{self.path}/deltas/batch={batch_id}")
-        if (batch_id + 1) % self.compact_every == 0:
-            current = self._assemble(batch_id)
-            current.write.mode("overwrite").parquet(f"{self.path}/bases/batch={batch_id}")
+        """Write the batch's reduced records, then merge each tier that the batch fills."""
+        self.merge(records).write.mode("overwrite").parquet(self._folder(0, batch_id))
+        tier, size = 0, 1
+        while (batch_id + 1) % (size * self.fan_in) == 0:
+            full = [self._folder(tier, batch_id - i * size) for i in range(self.fan_in)]
+            tier, size = tier + 1, size * self.fan_in
+            self.merge(self.spark.read.parquet(*full)).write.mode("overwrite").parquet(self._folder(tier, batch_id))
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,

@@ -26,6 +26,16 @@ def test_reachable_matches_bfs_on_a_cyclic_graph(spark, scratch):
     assert got == want
 
 
+def test_depths_with_a_node_that_holds_most_edges(spark, scratch):
+    edges = [("start", "hub"), *(("hub", f"n{i}") for i in range(3000)), *((f"n{i}", "hub") for i in range(3000)), ("n7", "end")]
+    table = spark.createDataFrame(edges, "src string, dst string")
+    seeds = spark.createDataFrame([("start",)], "node string")
+    want = {"start": 0, "hub": 1, "end": 3} | {f"n{i}": 2 for i in range(3000)}
+    assert {r.node: r.depth for r in reachable(spark, table, seeds, f"{scratch}/levels").collect()} == want
+    weighted = table.withColumn("w", F.lit(1))
+    assert {r.node: r.depth for r in shortest_depths(spark, weighted, seeds, f"{scratch}/rounds").collect()} == want
+
+
 def _bfs(edges, start):
     want, todo = {start: 0}, deque([start])
     while todo:

@@ -111,11 +111,11 @@ def test_keyed_table_compaction_keeps_every_version(spark, scratch):
         [("c", "c0", 4, 8)],
     ]
     ddl = "k string, v string, fetched_at long, response_id long"
-    table = KeyedTable(spark, f"{scratch}/kt", ["k"], merge, compact_every=2)
+    table = KeyedTable(spark, f"{scratch}/kt", ["k"], merge, fan_in=2)
     for i, b in enumerate(batches):
         table.merge_batch(spark.createDataFrame(b, ddl), i)
-    assert sorted(f for f in os.listdir(f"{scratch}/kt/bases") if f.startswith("batch=")) == \
-        ["batch=-1", "batch=1", "batch=3"]
+    tiers = {t: sorted(os.listdir(f"{scratch}/kt/{t}")) for t in os.listdir(f"{scratch}/kt")}
+    assert tiers == {"tier=0": [f"batch={i}" for i in range(5)], "tier=1": ["batch=1", "batch=3"], "tier=2": ["batch=3"]}
     for upto in range(len(batches)):
         rows_so_far = [r for b in batches[:upto + 1] for r in b]
         want = merge(spark.createDataFrame(rows_so_far, ddl))
