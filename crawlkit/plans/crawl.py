@@ -32,9 +32,14 @@ def html_pages(spark: SparkSession, data_dir: str, routes: tuple[str, ...] | Non
     return df.filter(cond).select("response_id", "url", "fetched_at", "route", "body")
 
 
+def link_copies(spark: SparkSession, data_dir: str, routes: tuple[str, ...] | None = None) -> DataFrame:
+    """Link rows of usable HTML captures; those of a repeated capture repeat, for jobs that reduce to distinct values."""
+    return R.link_records(html_pages(spark, data_dir, routes).drop("route"))
+
+
 def link_rows(spark: SparkSession, data_dir: str, routes: tuple[str, ...] | None = None) -> DataFrame:
     """Link rows of usable HTML captures, each capture once (copies dropped on the small rows)."""
-    links = R.link_records(html_pages(spark, data_dir, routes).drop("route"))
+    links = link_copies(spark, data_dir, routes)
     return links.dropDuplicates(["response_id", "pos"]).select("response_id", "fetched_at", "src_url", "pos", "url")
 
 
@@ -86,6 +91,11 @@ def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.listing_records(usable_pages(spark, data_dir, ("listing",)))
 
 
+def written_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of all listing pages as a written table, for jobs that read entries and next pages from one pass."""
+    return Run(spark, "listings").write(listing_pages(spark, data_dir), "listings")
+
+
 def extract_listing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post anchor of each listing capture (once per capture)."""
     e = R.listing_entries(listing_pages(spark, data_dir)).dropDuplicates(["response_id", "pos"])
@@ -109,7 +119,7 @@ def extract_image_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_frontier(spark: SparkSession, data_dir: str, domain: str = QA_DOMAIN) -> DataFrame:
     """Detail, next-page, API and question requests in one frontier, duplicates kept."""
-    listing = listing_pages(spark, data_dir)
+    listing = written_listings(spark, data_dir)
     entries = R.listing_entries(listing).dropDuplicates(["response_id", "pos"]).select(
         F.col("response_id").alias("source_response_id"), F.col("post_url").alias("url"),
         F.lit("article").alias("route"))
@@ -146,7 +156,7 @@ def frontier_candidates(spark: SparkSession, data_dir: str, domain: str = QA_DOM
         F.when(cut != "", cut).otherwise(F.col("url")).alias("url"),
         F.when(cut != "", F.lit("question")).when(on_qa, F.lit("page")).alias("route"),
     ).filter(F.col("route").isNotNull())
-    listing = listing_pages(spark, data_dir)
+    listing = written_listings(spark, data_dir)
     entries = R.listing_entries(listing).select(
         "response_id", "fetched_at", "pos", F.col("post_url").alias("url"), F.lit("article").alias("route"))
     nxt = listing.filter(F.get("next_href", 0).isNotNull() & (F.get("next_href", 0) != "")).select(
@@ -180,7 +190,7 @@ def next_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def page_edges(spark: SparkSession, data_dir: str, domain: str = QA_DOMAIN) -> DataFrame:
     """Edges between canonical page URLs: followed https links on allowed hosts, question links cut."""
-    links = link_rows(spark, data_dir)
+    links = link_copies(spark, data_dir)
     links = _allowed(L.filter_https(links), spark, data_dir)
     cut = F.regexp_extract(F.col("url"), question_pattern(domain), 1)
     dst = F.when(cut != "", cut).otherwise(F.col("url"))
@@ -250,7 +260,7 @@ def reachable_users(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def top_linked_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` canonical https URLs linked from the most distinct pages."""
-    links = L.filter_https(link_rows(spark, data_dir))
+    links = L.filter_https(link_copies(spark, data_dir))
     counts = links.select(canonical_url(F.col("url")).alias("url"), "src_url").distinct().groupBy("url").agg(
         F.count(F.lit(1)).alias("in_pages"))
     top = counts.orderBy(F.desc("in_pages"), F.asc("url")).limit(k)
@@ -264,7 +274,7 @@ def _rank_window():
 
 def approx_distinct_link_targets(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct link targets per source host (HyperLogLog++, mergeable across tasks)."""
-    links = link_rows(spark, data_dir)
+    links = link_copies(spark, data_dir)
     return links.groupBy(host(F.col("src_url")).alias("src_host")).agg(
         F.approx_count_distinct("url", rsd).alias("targets"))
 

@@ -40,9 +40,10 @@ ARTICLE_KEPT = ("title", "url", "created_time", "comments_count", "voteup_count"
 ARTICLE_REFRESHED = ("content", "fav_count")
 
 
-def upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Article versions merged as the SQL upsert does: first values kept, content and favourites refreshed."""
-    versions = PR.article_versions(spark, data_dir)
+    # Written once: the merge and the thumbnails both read it, and pages are parsed for neither again.
+    versions = Run(spark, "upsert_articles", out_dir).write(PR.article_versions(spark, data_dir), "article_versions")
     merged = upsert_by_key(versions, ["url_object_id"], ARTICLE_KEPT, ARTICLE_REFRESHED)
     with_thumb = PR.attach_listing_context(merged, versions, PR.listing_thumbnails(spark, data_dir))
     return with_thumb.select("url_object_id", "title", "url", "created_time",

@@ -151,3 +151,36 @@ def test_failed_url_stats_with_and_without_failures(spark, scratch):
     d2 = write_tables(spark, f"{scratch}/many", captures=many)
     assert [tuple(r) for r in reports.failed_url_stats(spark, d2).collect()] == \
         [(40, "https://x.example.com/a,https://x.example.com/b")]
+
+
+def test_frontiers_from_made_up_pages(spark, scratch):
+    """Requests that follow from a listing page, an answer page and links to a question, written out by hand."""
+    ask = "https://ask.example.org"
+    page = f'<a href="/question/5/log?sort=new">q</a><a href="{ask}/about#top">a</a><a href="http://ask.example.org/plain">p</a><a href="https://other.example.net/x">o</a>'
+    d = write_tables(
+        spark, scratch,
+        captures=[cap(2, "https://blog.example.com/all/", "listing", LISTING), cap(4, "https://qa.example.com/api/answers", "answers", ANSWERS),
+                  cap(11, f"{ask}/explore", "page", page), cap(11, f"{ask}/explore", "page", page)],
+        start_urls=[("https://blog.example.com/all/", "listing", False), (f"{ask}/login", "page", True), (f"{ask}/old", "page", False)],
+        seen_requests=[(f"{ask}/old#part", T0), ("https://blog.example.com/2/", None)],
+        allowed_domains=[("blog", "example.com"), ("qa", "ask.example.org")])
+    union = sorted((r.source_response_id, r.route, r.url) for r in crawl.union_frontier(spark, d).collect())
+    assert union == [
+        (2, "article", "https://blog.example.com/1/"), (2, "article", "https://blog.example.com/2/"),
+        (2, "listing", "https://blog.example.com/all/page/2/"), (4, "answers", "https://qa.example.com/answers?offset=20"),
+        (11, "page", f"{ask}/about#top"), (11, "page", "https://other.example.net/x"), (11, "question", f"{ask}/question/5")]
+    frontier = sorted((r.url, r.route, r.dont_filter) for r in crawl.next_frontier(spark, d).collect())
+    assert frontier == [
+        (f"{ask}/about", "page", False), (f"{ask}/login", "page", True), (f"{ask}/question/5", "question", False),
+        ("https://blog.example.com/1/", "article", False), ("https://blog.example.com/all/", "listing", False),
+        ("https://blog.example.com/all/page/2/", "listing", False)]
+
+
+def test_article_upsert_keeps_first_values_and_refreshes_content(spark, scratch):
+    later = ARTICLE.replace("Spark &amp; SQL", "Renamed").replace("A &amp;amp; B", "C")
+    d = write_tables(spark, scratch, captures=[
+        cap(1, "https://blog.example.com/1/", "article", ARTICLE), cap(2, "https://blog.example.com/all/", "listing", LISTING),
+        cap(3, "https://blog.example.com/1/", "article", later, minutes=9)])
+    row = merges.upsert_articles(spark, d).collect()
+    last = records.build_articles(spark, d).first()
+    assert [(r.title, r.front_image_url, r.content) for r in row] == [("Spark & SQL", "https://blog.example.com/a.png", last.content)]
