@@ -7,6 +7,7 @@ spans; the language of a text is the one that labels most of its letters.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,10 +39,14 @@ SIZES = (1, 2, 3, 4)  # letters of an n-gram
 SWITCH = 8.0  # log-probability lost by changing the language between two words
 STRANGE = -25.0  # of a word in a script that the language was never seen in
 
-SCRIPT_OF = np.zeros(0x110000, np.uint8)
+CATEGORY = np.frombuffer("".join(unicodedata.category(chr(x)) for x in range(0x110000)).encode(), "S1")[::2]
+LETTER = CATEGORY == b"L"
+# 0 for code points that are neither letters nor marks, such as accents and vowel signs; the last number is for all other scripts.
+SCRIPT_OF = np.full(0x110000, len(SCRIPTS) + 1, np.uint8)
 for number, ranges in enumerate(SCRIPTS.values(), 1):
     for low, high in ranges:
         SCRIPT_OF[low:high + 1] = number
+SCRIPT_OF[~LETTER & (CATEGORY != b"M")] = 0
 
 
 class Model(NamedTuple):
@@ -71,13 +76,15 @@ def letters(words: Words) -> Letters:
             at = np.flatnonzero(width == w)
             code[at] |= (padded[lead[at] + k] & 63) << shift
     script = SCRIPT_OF[np.minimum(code, 0x10FFFF)]
-    other = (script == 0) & (code >= 0x80) & (code != 0xD7) & (code != 0xF7)
-    script[other & (code >= 0x250) & ((code < 0x2000) | (code >= 0xA000)) & (code < 0x1F000)] = len(SCRIPTS) + 1
     kept = script > 0
     code, script, lead = code[kept], script[kept], lead[kept]
+    word = np.searchsorted(words.start, lead, "right") - 1
+    spelled = np.zeros(len(words.start), bool)  # marks count in words with a letter
+    spelled[word[LETTER[code]]] = True
+    kept = spelled[word]
+    code, script, word = code[kept], script[kept], word[kept]
     upper = (code >= 0x41) & (code <= 0x5A) | (code >= 0xC0) & (code <= 0xDE) & (code != 0xD7) | (code >= 0x410) & (code <= 0x42F)
     code[upper] += 32
-    word = np.searchsorted(words.start, lead, "right") - 1
     rows, key, size = [], np.zeros(len(code), np.uint64), len(code)
     for n in SIZES:
         part = np.zeros(size, np.uint64)

@@ -39,6 +39,13 @@ def test_held_out_texts_and_spans(spark):
     assert got[8].lang_pred == "en" and got[None].lang_pred == "fr"
 
 
+def test_letters_of_any_script_count(spark):
+    model = learn(spark.createDataFrame([(lang, " ".join(x)) for lang, x in WORDS.items()], "lang string, text string"))
+    texts = ["ⵜⴰⵎⴰⵣⵉⵖⵜ", "ⲙⲉⲧⲣⲉⲙ", "ㄅㄆㄇ", "ꦗꦮ", "𐌰𐌱", "१२३ ।", "、。 ،", "☀\ufe0f", "\u0301 5"]
+    got = {r.doc_id: r.lang_pred for r in identify_languages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), model).collect()}
+    assert [got[i] != "und" for i in range(len(texts))] == [True] * 5 + [False] * 4
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, lang string, text string")
     model = learn(none)
