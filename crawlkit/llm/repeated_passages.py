@@ -75,20 +75,27 @@ def suffixes(ids: np.ndarray, copies: np.ndarray, texts: pa.Array) -> np.ndarray
     return out
 
 
-def repeats(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted suffixes that repeat an earlier one over WORDS words: their rows in `found`, and the first and last word of the repeat."""
+def repeats(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted suffixes that repeat an earlier one over WORDS words: their rows in `found`, and the first and last word of the repeat.
+
+    Last come the rows that other suffixes can still add to or learn from: all but those of which every stretch of WORDS
+    packed words around the lead repeats an earlier suffix.
+    """
     order = np.lexsort((found["at"], found["copy"], found["doc"], found["lead"]))
     new = np.zeros(len(order), bool)  # repeated rows bring a suffix more than once
     new[:1] = True
     for name in ("lead", "doc", "copy", "at"):
         new[1:] |= found[name][order[1:]] != found[name][order[:-1]]
     order = order[new]
+    useful = np.zeros(len(found), bool)
+    useful[order] = True
     lead = found["lead"][order]
     same = np.zeros(len(order) + 1, bool)
     same[1:-1] = lead[1:] == lead[:-1]
     order = order[same[1:] | same[:-1]]
     rows = found[order]
     first, last = np.full(len(order), np.iinfo(np.int32).max), np.full(len(order), -1)
+    unmatched = np.zeros(len(order), np.int32)  # stretches that no earlier suffix has
     power = np.array([pow(0x9E3779B97F4A7C15, i + 1, 2**64) for i in range(2 * SIDE)], np.uint64)
     to_left, to_right = (np.zeros((len(order), SIDE + 1), np.uint64) for _ in range(2))
     np.cumsum(rows["left"] * power[:SIDE], axis=1, out=to_left[:, 1:])
@@ -98,18 +105,19 @@ def repeats(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         key = mix(rows["lead"][inside] ^ mix(to_left[inside, more] ^ mix(to_right[inside, SIDE - more])))
         by = np.argsort(key, kind="stable")
         again = inside[by[1:][key[by[1:]] == key[by[:-1]]]]
+        unmatched[inside] += 1
+        unmatched[again] -= 1
         first[again] = np.minimum(first[again], rows["at"][again] - more)
         last[again] = np.maximum(last[again], rows["at"][again] - more + WORDS)
+    useful[order[unmatched == 0]] = False
     hit = np.flatnonzero(last >= 0)
-    return order[hit], first[hit], last[hit]
+    return order[hit], first[hit], last[hit], np.flatnonzero(useful)
 
 
 def marks(found: np.ndarray) -> tuple[pa.Table, np.ndarray]:
-    """The repeats in `found` as a table, and which records had none."""
-    rows, first, last = repeats(found)
-    rest = np.ones(len(found), bool)
-    rest[rows] = False
-    return pa.table({"doc": found["doc"][rows], "copy": found["copy"][rows], "first": first.astype(np.int32), "last": last.astype(np.int32)}), rest
+    """The repeats in `found` as a table, and the rows of records to compare with those of other slices."""
+    rows, first, last, useful = repeats(found)
+    return pa.table({"doc": found["doc"][rows], "copy": found["copy"][rows], "first": first.astype(np.int32), "last": last.astype(np.int32)}), useful
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -119,11 +127,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     span = "doc long, copy long, first int, last int"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Suffixes by bucket. What repeats within a slice is marked here, so that a passage in very many documents is sent once a slice."""
+        """Suffixes by bucket. What repeats within a slice is marked here, and a suffix that is a repeat on all sides is not
+        sent: the earliest ones with the same words are, so that copies of a text are sent once a slice."""
         for batch in slices(batches, "text"):
             found = suffixes(batch["doc"].to_numpy(), batch["copy"].to_numpy(), batch["text"])
-            table, rest = marks(found)
-            found = found[rest]
+            table, useful = marks(found)
+            found = found[useful]
             bucket = (found["lead"] % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))

@@ -25,6 +25,20 @@ def test_first_occurrence_stays_and_later_ones_go(spark):
     assert all(r.n_words - r.n_dropped == len(want[i].split()) for i, r in got.items())
 
 
+def test_repeats_beyond_a_common_passage(spark):
+    """The last document of each group repeats the first one whole, and the second in part."""
+    rng = random.Random(3)
+    first, later = [], []
+    for i in range(0, 120, 3):
+        passage, start = words(rng, 90), words(rng, 20)
+        first.append((i, " ".join(start + passage)))
+        later += [(1000 + i, " ".join(words(rng, 40) + passage)), (1001 + i, " ".join(start + passage))]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(first + later, 3), "doc_id long, text string")  # the first ones apart
+    got = {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
+    assert all(got[i] == text for i, text in first)
+    assert all(got[i] == ("" if i % 3 == 2 else " ".join(text.split()[:40])) for i, text in later)
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     text = "\n".join(words(rng, 120))
