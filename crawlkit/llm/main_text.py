@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # Elements whose content is never text of the page.
 SILENT = "script|style|noscript|template|textarea|title|iframe|svg|select|object"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(?P<silent>{SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>""", re.S | re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -33,19 +33,23 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
 
 
-def text_nodes(html: str) -> Iterator[tuple[tuple[tuple[str, int], ...], str, bool]]:
-    """Open elements (tag, number), text and whether a block ended before it, for each piece of page text outside
-    menus, notices and the like."""
-    path: list[tuple[str, int]] = []
-    hidden = 0  # open elements from the outermost menu or notice on
+Element = tuple[str, int]  # tag and number
+Node = tuple[tuple[Element, ...], str, bool]  # open elements, text, and whether a block ended before it
+
+
+def text_nodes(html: str) -> tuple[list[Node], set[Element]]:
+    """All pieces of page text, and the elements that look like menus, notices and the like."""
+    path: list[Element] = []
+    nodes: list[Node] = []
+    other: set[Element] = set()
     at, number, apart = 0, 0, True
     for found in [*TOKEN.finditer(html), None]:
         text = html[at:found.start() if found else len(html)]
-        if text and not hidden:
-            yield tuple(path), unescape(text), apart
+        if text:
+            nodes.append((tuple(path), unescape(text), apart))
             apart = False
         if not found:
-            return
+            break
         at = found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
@@ -64,14 +68,11 @@ def text_nodes(html: str) -> Iterator[tuple[tuple[tuple[str, int], ...], str, bo
             elif tag in ("li", "tr", "td", "th", "dd", "dt", "option") and tags and tags[-1] == tag:
                 path.pop()
             number += 1
-            if hidden > len(path):
-                hidden = 0
             path.append((tag, number))
             names = " ".join("".join(x) for x in NAMES.findall(found["attributes"]))
-            if not hidden and tag not in ("html", "body", "article", "main") and (tag in OTHER and not (tag == "header" and "article" in tags) or NAMED_OTHER.search(names)):
-                hidden = len(path)
-        if hidden > len(path):
-            hidden = 0
+            if tag not in ("html", "body", "article", "main") and (tag in OTHER and not (tag == "header" and "article" in tags) or NAMED_OTHER.search(names)):
+                other.add((tag, number))
+    return nodes, other
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -79,9 +80,8 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
 
 
-def main_text(html: str | None, threshold: float = 0.5) -> str:
-    """The article of one page; empty if the page has none."""
-    nodes = [(path, text, apart) for path, text, apart in text_nodes(html or "")]
+def prose_paths(nodes: list[Node], threshold: float) -> set[str]:
+    """Paths of tags whose fused ratios reach the threshold."""
     paths: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text, _ in nodes:
         if size := len(text.strip()):
@@ -90,10 +90,43 @@ def main_text(html: str | None, threshold: float = 0.5) -> str:
             ratio[1] += len(PUNCTUATION.findall(text))
             ratio[2] += 1
     if not paths:
-        return ""
+        return set()
     chars, marks, count = np.array(list(paths.values()), float).T
     score = smooth(chars / count) * (1 + smooth(marks / count)) * chars
-    chosen = {name for name, x in zip(paths, score, strict=True) if x >= threshold * score.mean()}
+    return {name for name, x in zip(paths, score, strict=True) if x >= threshold * score.mean()}
+
+
+def without_others(nodes: list[Node], other: set[Element], threshold: float) -> list[Node]:
+    """Nodes outside menus, notices and the like. An element around the article is none of these, whatever its name:
+    one that holds the largest <article> or <main>, or nine tenths of the prose."""
+    if not other:
+        return nodes
+    chosen, within, total, outside = prose_paths(nodes, threshold), defaultdict(int), 0, 0
+    for path, text, _ in nodes:
+        if "/".join(t for t, _ in path) in chosen:
+            size = len(text.strip())
+            total += size
+            outside += 0 if other.intersection(path) else size
+            for element in path:
+                within[element] += size
+    around = {e for e in other if total and 10 * within[e] >= 9 * total}
+    article = max((e for e in within if e[0] in ("article", "main")), key=within.__getitem__, default=None)
+    if article and within[article] >= outside:
+        path = next(path for path, _, _ in nodes if article in path)
+        around.update(path[:path.index(article)])
+    hidden, kept, apart = other - around, [], False
+    for path, text, begins in nodes:
+        apart = apart or begins
+        if hidden.isdisjoint(path):
+            kept.append((path, text, apart))
+            apart = False
+    return kept
+
+
+def main_text(html: str | None, threshold: float = 0.5) -> str:
+    """The article of one page; empty if the page has none."""
+    nodes = without_others(*text_nodes(html or ""), threshold)
+    chosen = prose_paths(nodes, threshold)
     within: dict[tuple[str, int], int] = defaultdict(int)
     depth: dict[tuple[str, int], int] = {}
     for path, text, _ in nodes:
