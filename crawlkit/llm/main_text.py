@@ -2,7 +2,8 @@
 
 Text nodes of a page are grouped by their path of tags from the root. A path whose nodes are long and rich in
 punctuation holds prose; one whose nodes are short and bare holds menus and labels. Both ratios are smoothed over
-neighbouring paths, fused and compared with a threshold, and the element around the chosen nodes is the article.
+neighbouring paths, fused and compared with a threshold. The nodes of the chosen paths are the article, with what stands
+between them; an <article> or <main> around most of them sets its ends. Lists of links are left out.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ OTHER = frozenset("nav header footer aside form menu button dialog head".split()
 NAMED_OTHER = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|newsletter|popup|modal|comments?|disqus|repl(?:y|ies)"
     r"|sidebar|menu|nav\w*|breadcrumbs?|footer|header|masthead|related|share|social|widget)(?:$|[\s_-])", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
 
@@ -123,6 +125,20 @@ def without_others(nodes: list[Node], other: set[Element], threshold: float) ->
     return kept
 
 
+def link_lists(nodes: list[Node]) -> set[Element]:
+    """Elements with three links or more that hold nine tenths of their text."""
+    total, linked, links = defaultdict(int), defaultdict(int), defaultdict(set)
+    for path, text, _ in nodes:
+        if size := len(text.strip()):
+            link = next((e for e in path if e[0] == "a"), None)
+            for element in path:
+                total[element] += size
+                if link:
+                    linked[element] += size
+                    links[element].add(link)
+    return {e for e, x in links.items() if len(x) >= 3 and 10 * linked[e] >= 9 * total[e]}
+
+
 def main_text(html: str | None, threshold: float = 0.5) -> str:
     """The article of one page; empty if the page has none."""
     nodes = without_others(*text_nodes(html or ""), threshold)
@@ -141,14 +157,29 @@ def main_text(html: str | None, threshold: float = 0.5) -> str:
         above = path[:depth[around] + 1]
         around = next((e for e in reversed(above) if e[0] in ("article", "main")), None) or next(
             (e for e in reversed(above) if e[0] not in INLINE and e[0] not in ENDS_PARAGRAPH - {"article", "div", "main", "section"}), around)
-    return " ".join("".join((" " if apart else "") + text for path, text, apart in nodes if around is None or around in path).split())
+    prose = ["/".join(t for t, _ in path) in chosen for path, _, _ in nodes]
+    first, last = 0, -1
+    if around and around[0] not in ("article", "main"):
+        places = [i for i, (_, text, _) in enumerate(nodes) if prose[i] and text.strip()]
+        first, last = places[0], places[-1]
+        while first and (not nodes[first - 1][1].strip() or any(t in HEADINGS for t, _ in nodes[first - 1][0])):
+            first -= 1
+    lists, out, apart = link_lists(nodes), [], False
+    for i, (path, text, begins) in enumerate(nodes):
+        apart = apart or begins
+        if (around is None or around in path or first <= i <= last) and (
+                prose[i] or lists.isdisjoint(path) or any(t in HEADINGS for t, _ in path)):
+            out.append((" " if apart else "") + text)
+            apart = False
+    return " ".join("".join(out).split())
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """`pages` with its main text in `text_col`, which takes the place of a column of that name.
 
-    The text keeps all words of the article in page order, with character references decoded and one space between
-    blocks. A null, empty or article-less page has an empty text. Each page is worked on alone, in the task that reads it.
+    The text keeps all words of the article in page order but for lists of links, with character references decoded and
+    one space between blocks. A null, empty or article-less page has an empty text. Each page is worked on alone, in the
+    task that reads it.
     """
     others = [c for c in pages.columns if c != text_col]
 

@@ -18,3 +18,11 @@ MENU = "<nav><a href=/>Home</a> <a href=/a>About</a></nav>"
 ])
 def test_wrappers_keep_their_article(page):
     assert main_text(page) == " ".join(PROSE)
+
+
+def test_all_prose_without_lists_of_links():
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Page {i}</a></li>" for i in range(5)) + "</ul>"
+    intro, body = " ".join(PROSE[:2]), " ".join(PROSE[2:])
+    page = f"<body>{MENU}<div class=post><h1>Title</h1><div>{intro}</div><ul><li>one</li></ul>{links}<div>{body}</div></div><div>Imprint</div></body>"
+    assert main_text(page) == f"Title {intro} one {body}"
+    assert main_text(f"<body><article><h1>Title</h1>{BODY}{links}</article></body>") == " ".join(["Title", *PROSE])
