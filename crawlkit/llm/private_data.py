@@ -9,6 +9,8 @@ after words that mostly precede phone numbers.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,25 +24,28 @@ FORMS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){15,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A run of characters that hold an identifier: at least one digit or @, between white space, quotes and brackets.
-CANDIDATE = r"""(?<![^\s"'=:;,<>(){}\[\]])[^\s"'=:;,<>(){}\[\]0-9@]*+[0-9@][^\s"'=:;,<>(){}\[\]]*+"""
+# A run of characters that hold an identifier: at least one digit or @, between white space, quotes and brackets. Short
+# groups of digits that follow each other over one space or an area code in brackets are one identifier.
+ENDS = r"""\s"'=:;,<>(){}\[\]"""
+CANDIDATE = (rf"(?<![^{ENDS}])(?:\([0-9]++\)[\x20-]?+(?=[0-9]))?+[^{ENDS}0-9@]*+[0-9@][^{ENDS}]*+"
+             rf"(?:(?<=[0-9])(?<![0-9]{{7}})(?:\x20|\x20?+\([0-9]++\)[\x20-]?+)(?![0-9]{{7}})[0-9]++(?:-[0-9]++)*+(?=[.!?]?(?:[{ENDS}]|$))){{0,8}}+")
 LEAST_DIGITS = 6
-TURNS = 3
 
 
 def matches(text: Column, form: str) -> Column:
-    """(start, end, value, before) of all matches, in code points; `before` is the end of the text in front of one."""
+    """(start, end, value, before) of all matches, in code points; `before` is the end of the text in front of one, other matches included."""
     found = F.struct(F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("values"), F.split(text, form, -1).alias("between"))
     spot = "struct<start:int,end:int,value:string,before:string>"
 
     def place(f: Column) -> Column:
         return F.aggregate(
             F.sequence(F.lit(0), F.size(f["values"]) - 1),
-            F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spot}>").alias("all")),
-            lambda a, i: let(a["at"] + F.length(f["between"][i]), lambda start: F.struct(
-                (start + F.length(f["values"][i])).alias("at"),
-                F.array_append(a["all"], F.struct(start.alias("start"), (start + F.length(f["values"][i])).alias("end"), f["values"][i].alias("value"),
-                                                  F.right(f["between"][i], F.lit(60)).alias("before"))).alias("all"))),
+            F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(f"array<{spot}>").alias("all")),
+            lambda a, i: let(F.struct((a["at"] + F.length(f["between"][i])).alias("start"), f["values"][i].alias("value"),
+                                      F.right(F.concat(a["tail"], f["between"][i]), F.lit(60)).alias("before")), lambda m: let(
+                m["start"] + F.length(m["value"]), lambda end: F.struct(
+                    end.alias("at"), F.right(F.concat(m["before"], m["value"]), F.lit(60)).alias("tail"),
+                    F.array_append(a["all"], F.struct(m["start"].alias("start"), end.alias("end"), m["value"].alias("value"), m["before"].alias("before"))).alias("all")))),
             lambda a: a["all"])
 
     return let(found, lambda f: F.when(F.size(f["values"]) > 0, place(f)).otherwise(F.array().cast(f"array<{spot}>")))
@@ -89,24 +94,30 @@ def instances(text: Column, known: Column) -> Column:
     return F.concat(F.transform(known, entry(lambda m: m["kind"])), F.transform(other, entry(lambda m: F.lit(None))))
 
 
-def trusted_patterns(found: DataFrame, least_seeds: int, least_share: float) -> DataFrame:
-    """(pattern, kind, worth) from found(pattern, instance, kind)."""
+def trusted_patterns(found: DataFrame, least_seeds: int, least_share: float, folder: str) -> DataFrame:
+    """(pattern, kind, worth) from found(pattern, instance, kind), in as many turns as bring new patterns."""
     edges = found.where("pattern != ''").groupBy("pattern", "instance").agg(F.max("kind").alias("seed"))
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.count("seed").alias("seeds"))
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
     # A pattern that never precedes enough seeds cannot become trusted by them; most occur once.
-    edges = edges.join(sizes.where(F.col("instances") >= least_seeds), "pattern")
-    known = edges.where("seed is not null").groupBy("instance").agg(F.max("seed").alias("kind")).withColumn("worth", F.lit(1.0))
-    trusted = None
-    for _ in range(TURNS):
+    edges = write_parquet(edges.join(sizes.where(F.col("instances") >= least_seeds), "pattern"), f"{folder}/edges")
+    seeds = edges.where("seed is not null").groupBy("instance").agg(F.max("seed").alias("kind")).select(
+        "instance", "kind", F.lit(1.0).alias("worth"), F.lit(True).alias("seed"))
+    known, trusted = seeds.drop("seed"), None
+    for turn in count():
         scores = edges.join(known, "instance").groupBy("pattern", "kind").agg(
             F.sum("worth").alias("sum"), F.count("*").alias("n"), F.first("instances").alias("instances"))
         best = Window.partitionBy("pattern").orderBy(F.desc("sum"), "kind")
-        trusted = scores.where((F.col("n") >= least_seeds) & (F.col("sum") >= F.col("instances") * least_share)).withColumn(
+        now = scores.where((F.col("n") >= least_seeds) & (F.col("sum") >= F.col("instances") * least_share)).withColumn(
             "place", F.row_number().over(best)).where("place = 1").select("pattern", "kind", (F.col("sum") / F.col("instances")).alias("worth"))
-        known = edges.join(trusted, "pattern").groupBy("instance").agg(
-            F.max(F.when(F.col("seed").isNotNull(), F.struct(F.lit(1.0).alias("worth"), F.col("seed").alias("kind"))).otherwise(
-                F.struct("worth", "kind"))).alias("best")).select("instance", "best.kind", "best.worth")
-    return trusted
+        if trusted is not None:  # what was trusted once stays so
+            now = now.join(trusted.select("pattern"), "pattern", "left_anti").unionByName(trusted)
+        now = write_parquet(now, f"{folder}/patterns-{turn}")
+        if now.count() == (trusted.count() if trusted is not None else 0):
+            return now
+        trusted = now
+        follow = edges.join(trusted, "pattern").select("instance", "kind", "worth", F.lit(False).alias("seed"))
+        known = seeds.unionByName(follow).groupBy("instance").agg(F.max(F.struct("seed", "worth", "kind")).alias("best")).select(
+            "instance", "best.kind", "best.worth")
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_seeds: int = 5, least_share: float = 0.8,
@@ -124,7 +135,7 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.when(t.rlike("[0-9@]"), instances(t, s)).alias("instances")))).alias("found"))
     found = write_parquet(rows.select("doc_id", "text_hash", "found.*").withColumn("row", F.monotonically_increasing_id()), f"{folder}/found")
     each = found.where("size(instances) > 0").select("row", F.inline("instances"))
-    trusted = write_parquet(trusted_patterns(each, least_seeds, least_share), f"{folder}/patterns")
+    trusted = trusted_patterns(each, least_seeds, least_share, folder)
     added = each.where("kind is null").drop("kind").join(trusted, "pattern").groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
     return found.join(added, "row", "left").select(

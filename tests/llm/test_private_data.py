@@ -51,6 +51,26 @@ def test_context_finds_unseen_forms(spark):
     assert {r.doc_id: r.added for r in found.where("added != ''").collect()} == {100: "phone:16:26", None: "phone:16:26"}
 
 
+def test_context_finds_grouped_digits(spark):
+    """All numbers are made up."""
+    rows = [(i, f"Ask at desk 2 phone +1 555 010 {1000 + i} today") for i in range(40)]
+    unseen = ["555 010 9999", "(555) 010-9999", "5550109999", "1 (555) 010-9999", "1234 5678 9012"]
+    rows += [(100 + i, f"Ask at desk 2 phone {x} today") for i, x in enumerate(unseen)] + [(200, "Ask at desk 2 phone 5550108888 24 hours")]
+    found = find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", listed(F.col("added")).alias("added"))
+    want = {100 + i: f"phone:20:{20 + len(x)}" for i, x in enumerate(unseen)} | {200: "phone:20:30"}
+    assert {r.doc_id: r.added for r in found.where("added != ''").collect()} == want
+
+
+def test_patterns_that_need_many_turns(spark):
+    """Each pattern is trusted only once the one before has made five of its numbers known. All numbers are made up."""
+    rows = []
+    for k in range(6):
+        rows += [f"so call{'abcdef'[k]} +1 555 {k}10 {1000 + i}" for i in range(22)]
+        rows += [f"so call{'abcdef'[k]} 555{n}00{i}" for n in (k - 1, k) if n >= 0 for i in range(5)]
+    docs = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")
+    assert find_private_data(docs).where("size(added) > 0").count() == 55
+
+
 def test_masked(spark):
     spans = "array(named_struct('kind','ip','start',5,'end',12), named_struct('kind','email','start',0,'end',3), named_struct('kind','card','start',6,'end',14))"
     assert spark.range(1).select(masked(F.lit("é𝄞c d1.1.1.1 end"), F.expr(spans))).first()[0] == "<EMAIL> d<IP> end"
