@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlkit.llm.collocations import collocations
 from crawlkit.llm.languages import identify_languages, learn
 from crawlkit.llm.length_buckets import pack_by_length
 from crawlkit.llm.line_quality import judge_quality
@@ -76,3 +77,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in 16 shuffled shards of equal row counts; the texts lie in the written shards."""
     shards = write_shards(table(spark, data_dir, "documents"))
     return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language of the documents."""
+    return collocations(table(spark, data_dir, "documents"))

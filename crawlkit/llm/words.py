@@ -8,7 +8,6 @@ Every word and every n-gram gets a 64-bit hash from prefix sums, whatever its le
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -49,16 +48,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
-def power_table(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+def powers(base: int, n: int) -> np.ndarray:
+    """base ** 0, 1, ... n - 1, modulo 2 ** 64. Worked out anew each time, so that tasks keep no tables."""
 
+    def first(of: int, size: int) -> np.ndarray:
+        out = np.full(size, of, np.uint64)
+        out[:1] = 1
+        return np.cumprod(out, dtype=np.uint64)
 
-def powers(base: int, n: int) -> np.ndarray:
-    """base ** 0, 1, ... n - 1, modulo 2 ** 64."""
-    return power_table(base, max(1 << 20, 1 << n.bit_length()))[:n]
+    return np.outer(first(pow(base, 1 << 12, 1 << 64), (n >> 12) + 1), first(base, 1 << 12)).reshape(-1)[:n]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,10 +68,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array) -> Words:
+def find_words(texts: pa.Array, separator: np.ndarray = SEPARATOR) -> Words:
+    """Words between the bytes for which `separator` is true."""
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~SEPARATOR[data]
+    inside[:-1] = ~separator[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     first = offsets[:-1][np.diff(offsets) > 0]
