@@ -12,7 +12,7 @@ frequency of its first or of its last word. So the search is best-first:
 4. If the last phrase wanted of a language scores higher than the bound of all words outside the frontier, the language is
    settled. For all others the frontier grows.
 
-Tasks know frequent phrases by the bits of a table of fixed size. A bit that is set by chance only counts a phrase in vain.
+Tasks know frequent phrases by the bits of a table of 8 MB at most. A bit that is set by chance only counts a phrase in vain.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from crawlkit.llm.words import LOWER, Grams, Words, find_words, gram_starts, hash_words, mix, slices
 from crawlkit.session import run_dir, write_parquet
 
-BITS = 26  # of a hash, for its place in a table of known phrases
+MOST_BITS = 26  # of a hash, for its place in a table of known phrases
 SHARE, GROWTH = 1 / 16, 4  # of all words, those that the first frontier covers, and times as many in each further one
 UNKNOWN = "und"
 
@@ -75,24 +75,25 @@ def strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
 
 
 def known_phrases(phrases: DataFrame) -> Broadcast:
-    """A table of 2 ** BITS bits in which those of phrases(lang, phrase) are set."""
+    """A table with a bit for each hash, in which those of phrases(lang, phrase) are set; few others are, if MOST_BITS allow."""
+    bits = min(MOST_BITS, max(15, (phrases.count() * 32).bit_length()))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = find_words(batch["phrase"], SPACES)
             hashes = Phrases(words, batch["lang"].to_pylist())(words.bounds[:-1], words.bounds[1:] - 1)
-            yield pa.RecordBatch.from_arrays([pa.array((hashes >> np.uint64(64 - BITS)).astype(np.int64) + 1)], ["place"])
+            yield pa.RecordBatch.from_arrays([pa.array((hashes >> np.uint64(64 - bits)).astype(np.int64) + 1)], ["place"])
 
     held = phrases.select("lang", "phrase").mapInArrow(places, "place long")
     parts = held.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    table = np.zeros((1 << BITS - 15, 1 << 12), np.uint8)
+    table = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
     for row in parts.collect():
         table[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return phrases.sparkSession.sparkContext.broadcast(table.reshape(-1))
 
 
 def is_known(table: Broadcast, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - BITS)
+    at = hashes >> np.uint64(64 - (len(table.value) * 8 - 1).bit_length())
     return (table.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -174,10 +175,12 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
         open_words = words.join(waiting, "lang", "left_semi")
         frontier = write_parquet(open_words.join(limits, "lang").where("a <= limit").select("lang", "phrase"), f"{at}/frontier")
         edge, frequent = known_phrases(frontier), known_phrases(open_words)
-        shorter = frequent
+        tables = [edge, frequent, frequent]
         for size in range(2, max_words + 1):
-            counted = count_phrases(docs.join(waiting, "lang", "left_semi"), size, (edge, frequent, shorter)).where(F.col("a") >= min_count)
-            shorter = known_phrases(write_parquet(counted, f"{at}/phrases/size={size}"))
+            counted = count_phrases(docs.join(waiting, "lang", "left_semi"), size, (edge, frequent, tables[-1])).where(F.col("a") >= min_count)
+            tables.append(known_phrases(write_parquet(counted, f"{at}/phrases/size={size}")))
+        for table in {id(x): x for x in tables}.values():
+            table.destroy()
         found = spark.read.schema("lang string, phrase string, a long").parquet(f"{at}/phrases")
         best = write_parquet(best_phrases(found, open_words, frontier, totals, top), f"{at}/best")
         last = best.where(F.col("rank") == top).select("lang", "score")
