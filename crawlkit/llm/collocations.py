@@ -22,15 +22,17 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlkit.llm.words import LOWER, Grams, Words, find_words, gram_starts, hash_words, mix, slices
+from crawlkit.llm.words import LOWER, Grams, Words, find_words, gram_starts, hash_words, look_up, mix, slices
 from crawlkit.session import run_dir, write_parquet
 
 MOST_BITS = 26  # of a hash, for its place in a table of known phrases
-SHARE, GROWTH = 1 / 16, 4  # of all words, those that the first frontier covers, and times as many in each further one
+# Of all words, those that the first frontier covers, and times as many in each further one. Reading the texts costs more than counting a quarter.
+SHARE, GROWTH = 1 / 4, 4
 UNKNOWN = "und"
 
 
@@ -56,22 +58,20 @@ class Phrases:
 
 
 def lower_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Lower-cased words of a batch with one space behind each, and the number of the piece that each word lies in."""
+    """Lower-cased words of a batch, and the number of the piece that each word lies in."""
     found = find_words(texts, PIECE_ENDS | SPACES)
-    size = found.end - found.start
-    end = np.cumsum(size + 1) - 1
-    data, inside = np.full(int(size.sum()) + len(size), ord(" "), np.uint8), np.ones(int(size.sum()) + len(size), bool)
-    inside[end] = False
-    data[inside] = LOWER[found.data[np.arange(int(size.sum())) + np.repeat(found.start - np.cumsum(size) + size, size)]]
-    return Words(end - size, end, found.bounds, data, found.offsets), np.cumsum(PIECE_ENDS[found.data])[found.start]
+    return found._replace(data=look_up(LOWER, found.data)), np.cumsum(look_up(PIECE_ENDS, found.data), dtype=np.int32)[found.start]
 
 
-def strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """data[start[i]:end[i]] as text i."""
-    size = end - start
+def texts_of(words: Words, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """Words first[i] to last[i] as text i, with one space between neighbours."""
+    start, size = words.start[first], words.end[last] - words.start[first]
     offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-    picked = data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)]
-    return pa.Array.from_buffers(pa.string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(picked)])
+    picked = words.data[np.arange(offsets[-1], dtype=np.int32) + np.repeat((start - offsets[:-1]).astype(np.int32), size)]
+    found = pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(picked)])
+    narrow = np.cumsum(words.end - words.start + 1)
+    even = np.array_equal(size, narrow[last] - narrow[first] + words.end[first] - words.start[first]) and not np.any(picked == ord("\t"))
+    return found if even else pc.replace_substring_regex(found, "[ \t]+", " ")
 
 
 def known_phrases(phrases: DataFrame) -> Broadcast:
@@ -119,10 +119,12 @@ def count_phrases(docs: DataFrame, size: int, known: tuple[Broadcast, Broadcast,
                 if size > 2:
                     first = first[~edge[first] | is_known(shorter, hashes(first, first + size - 2))]
                     first = first[~edge[first + size - 1] | is_known(shorter, hashes(first + 1, first + size - 1))]
-            _, place, n = np.unique(hashes(first, first + size - 1), return_index=True, return_counts=True)
-            first = first[place]
-            yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(hashes.doc[first])), strings(words.data, words.start[first], words.end[first + size - 1]),
-                                              pa.array(n)], ["lang", "phrase", "n"])
+            found = hashes(first, first + size - 1)
+            order = np.argsort(found)
+            runs = np.flatnonzero(np.diff(found[order], prepend=~found[order[:1]]))
+            first = first[order[runs]]
+            yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(hashes.doc[first])), texts_of(words, first, first + size - 1),
+                                              pa.array(np.diff(np.append(runs, len(order))))], ["lang", "phrase", "n"])
 
     return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
 

@@ -108,7 +108,7 @@ def distinct_words(words: Words) -> tuple[Words, np.ndarray]:
 def learn(docs: DataFrame, lang: str = "lang", text: str = "text", rows_each: int = 2000) -> Model:
     """Fit the model on docs(lang, text), on about `rows_each` rows of each language, chosen by a hash of their texts.
 
-    Only counts of fixed size reach the driver, one table for each language and task.
+    Only counts of fixed size reach the driver, one table for each language.
     """
     docs = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     known = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -127,12 +127,17 @@ def learn(docs: DataFrame, lang: str = "lang", text: str = "text", rows_each: in
             for i in np.unique(own):
                 grams[i] += np.bincount(found.hashes[:, own == i].reshape(-1), minlength=1 << BITS).astype(np.int32)
                 scripts[i] += np.bincount(found.script[own == i], minlength=len(SCRIPTS) + 2)
-        yield pa.RecordBatch.from_pydict({"grams": [grams.tobytes()], "scripts": [scripts.tobytes()]})
+        seen = np.flatnonzero(scripts.any(1))
+        yield pa.RecordBatch.from_pydict({"language": pa.array(seen, pa.int32()), "grams": [grams[i].astype(np.int64).tobytes() for i in seen],
+                                          "scripts": [scripts[i].tobytes() for i in seen]})
 
-    grams, scripts = np.zeros((len(languages), 1 << BITS)), np.zeros((len(languages), len(SCRIPTS) + 2))
-    for row in sample.coalesce(32).mapInArrow(count, "grams binary, scripts binary").collect():
-        grams += np.frombuffer(row["grams"], np.int32).reshape(grams.shape)
-        scripts += np.frombuffer(row["scripts"], np.int64).reshape(scripts.shape)
+    def add(tables: pa.Table) -> pa.Table:
+        total = lambda name: sum(np.frombuffer(x, np.int64) for x in tables[name].to_pylist()).tobytes()
+        return pa.table({"language": tables["language"][:1], "grams": [total("grams")], "scripts": [total("scripts")]})
+
+    grams, scripts, schema = np.zeros((len(languages), 1 << BITS)), np.zeros((len(languages), len(SCRIPTS) + 2)), "language int, grams binary, scripts binary"
+    for row in sample.coalesce(32).mapInArrow(count, schema).groupBy("language").applyInArrow(add, schema).collect():
+        grams[row["language"]], scripts[row["language"]] = np.frombuffer(row["grams"], np.int64), np.frombuffer(row["scripts"], np.int64)
     total = grams.sum(1, keepdims=True)
     scores = np.log((grams + 0.5) / (total + 0.5 * (1 << BITS)))
     return Model(languages, np.ascontiguousarray(scores.T.astype(np.float32)), (scripts > 0.001 * scripts.sum(1, keepdims=True)).T)
@@ -159,7 +164,7 @@ def best_labels(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     length = np.diff(bounds)
     order = np.argsort(-length, kind="stable")
     start, length = bounds[:-1][order], length[order]
-    back = np.zeros(scores.shape, np.int8)
+    back = np.zeros(scores.shape, np.int16)
     total = np.zeros((len(order), scores.shape[1]))
     most = int(length[0]) if len(length) else 0
     alive = np.searchsorted(-length, -np.arange(most), "left")  # texts with more than i words
@@ -170,7 +175,7 @@ def best_labels(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         stay = total[:n] >= switched[:, None]
         back[start[:n] + i] = np.where(stay, np.arange(scores.shape[1]), best[:, None])
         total[:n] = np.where(stay, total[:n], switched[:, None]) + scores[start[:n] + i]
-    out, now = np.zeros(len(scores), np.int8), total.argmax(1)
+    out, now = np.zeros(len(scores), np.int16), total.argmax(1)
     for i in reversed(range(most)):
         n = alive[i]
         out[start[:n] + i] = now[:n]
@@ -178,8 +183,9 @@ def best_labels(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", more: dict[str, Column] | None = None) -> DataFrame:
-    """(doc_id, lang_pred, score, spans) of each row, and the columns `more`.
+def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", more: dict[str, Column] | None = None,
+                       keep_text: bool = False) -> DataFrame:
+    """(doc_id, lang_pred, score, spans) of each row, the columns `more`, and the text if `keep_text`.
 
     score is the share of letters that lang_pred labels, times the confidence against the next language over the whole
     text; it lies between 0 and 1. spans lists (first word, word behind the last, language). A text that is null or has no
@@ -187,16 +193,16 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
     no language was seen in still get the least unlikely one, with a low score.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *(c.alias(n) for n, c in (more or {}).items()))
-    kept = [c for c in rows.columns if c != "text"]
+    kept = [c for c in rows.columns if keep_text or c != "text"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", min(1 << 20, (8 << 20) // len(names))):  # every letter gets a score for each language
             words = find_words(batch["text"])
             count, none = batch.num_rows, len(model.languages)
-            pred, score, cuts, labels = np.full(count, none), np.zeros(count), np.zeros(0, int), np.zeros(0, np.int8)
+            pred, score, cuts, labels = np.full(count, none), np.zeros(count), np.zeros(0, int), np.zeros(0, np.int16)
             if none and len(words.start):
                 scores, size, known = word_scores(model, words)
                 labels = best_labels(scores, words.bounds)
@@ -226,5 +232,5 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(names[pred], pa.string()), pa.array(score), spans],
                                              [*kept, "lang_pred", "score", "spans"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in kept)
     return rows.mapInArrow(predict, f"{schema}, lang_pred string, score double, spans array<struct<first:int,last:int,lang:string>>")

@@ -29,7 +29,7 @@ from crawlkit.llm.components import connected_components
 from crawlkit.llm.words import TOKEN_BITS, mix, shingle_sets, slices
 from crawlkit.session import run_dir, write_parquet
 
-BUCKET_BYTES = 32 << 20  # text behind one bucket of tokens
+BUCKET_BYTES = 8 << 20  # text behind one bucket of tokens
 LEADERS = 512  # of a block in one turn
 PART = 2048  # members of a block in one task
 CELL = np.dtype([("token", "<u4"), ("held", "<u2")])
@@ -53,7 +53,7 @@ def set_sizes(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, set, n_shingles) of each row of docs(doc_id, text)."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             hashes, bounds = shingle_sets(batch["text"], size)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(fingerprints(hashes, bounds)), pa.array(np.diff(bounds))],
@@ -66,12 +66,12 @@ def dealt_tokens(docs: DataFrame, size: int, bits: int) -> DataFrame:
     """Tokens of the sets by the leading bits of their hashes: a row holds those of many documents, packed as bytes."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             hashes, bounds = shingle_sets(batch["text"], size)
             doc = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(bounds))
-            bucket = (hashes >> np.uint64(TOKEN_BITS - bits)).astype(np.uint16)
+            bucket = (hashes >> np.uint64(TOKEN_BITS - bits)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            bucket, doc, low = bucket[order].astype(np.int32), doc[order], hashes[order].astype(np.uint32)
+            bucket, doc, low = bucket[order], doc[order], hashes[order].astype(np.uint32)
             run = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(doc, prepend=-1))  # tokens of one document in one bucket
             own = np.flatnonzero(np.diff(bucket[run], prepend=-1))
             sets = fingerprints(hashes, bounds)
@@ -227,7 +227,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = write_parquet(set_sizes(docs, size), f"{folder}/sizes")
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = dealt_tokens(docs, size, min(16, int(volume // BUCKET_BYTES).bit_length()))
+    dealt = dealt_tokens(docs, size, min(24, int(volume // BUCKET_BYTES).bit_length()))
     shared = shared_tokens(dealt).groupBy("set").agg(
         (F.sum(F.octet_length("packed")) / CELL.itemsize).alias("shared"), F.collect_list(F.struct("bucket", "packed")).alias("parts"))
     sizes = rows.groupBy("set").agg(F.first("n_shingles").alias("size"))

@@ -59,6 +59,11 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.outer(first(pow(base, 1 << 12, 1 << 64), (n >> 12) + 1), first(base, 1 << 12)).reshape(-1)[:n]
 
 
+def look_up(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """table[data] for bytes and a table of 256 bytes or booleans, several times as fast."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offsets of each; a null is an empty text."""
     texts = texts.cast(pa.large_binary()).fill_null(b"") if texts.null_count else texts.cast(pa.large_binary())
@@ -72,7 +77,7 @@ def find_words(texts: pa.Array, separator: np.ndarray = SEPARATOR) -> Words:
     """Words between the bytes for which `separator` is true."""
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~separator[data]
+    inside[:-1] = look_up(~separator, data)
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     first = offsets[:-1][np.diff(offsets) > 0]
@@ -86,7 +91,7 @@ def find_words(texts: pa.Array, separator: np.ndarray = SEPARATOR) -> Words:
 
 def hash_words(words: Words, lower: bool = False) -> np.ndarray:
     """A hash of each word's bytes."""
-    data = LOWER[words.data] if lower else words.data
+    data = look_up(LOWER, words.data) if lower else words.data
     power = powers(BASE, len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=sums[1:])

@@ -51,3 +51,12 @@ def test_empty_tables(spark):
     model = learn(none)
     assert identify_languages(none, model).collect() == []
     assert identify_languages(spark.createDataFrame([(1, "some text")], "doc_id long, text string"), model).first().lang_pred == "und"
+
+
+def test_two_hundred_languages(spark):
+    rng = random.Random(1)
+    words = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)] for i in range(200)}
+    model = learn(spark.createDataFrame([(lang, " ".join(x * 3)) for lang, x in words.items()], "lang string, text string"))
+    docs = spark.createDataFrame([(lang, " ".join(rng.sample(x, 10)), "own") for lang, x in words.items()], "doc_id string, text string, spans string")
+    got = identify_languages(docs, model, keep_text=True).collect()
+    assert len(got) == 200 and all(r.lang_pred == r.doc_id == r.spans[0].lang and len(r.text) == 69 for r in got)
