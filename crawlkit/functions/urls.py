@@ -59,6 +59,11 @@ def first_digits(url: Column) -> Column:
     return F.when(m != "", m.try_cast("long"))
 
 
+def question_page(url: Column, domain: str) -> Column:
+    """The question URL that a link to the Q&A site starts with, without what follows the id; '' for other links."""
+    return F.regexp_extract(url, rf"^(https://{domain.replace('.', '[.]')}/question/[0-9]+)(/|$)", 1)
+
+
 def question_pattern(domain: str) -> str:
     """Question URL pattern of the Q&A site: group 1 is the cut URL, group 2 the id."""
     return rf"^(.*{domain}/question/([0-9]+))(/|$)"

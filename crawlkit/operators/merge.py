@@ -56,6 +56,26 @@ def upsert_by_key(df: DataFrame, keys: Sequence[str], kept: Sequence[str], refre
                     *[F.col("_l")[c].alias(c) for c in refreshed])
 
 
+def merge_run(stored: DataFrame | None, versions: DataFrame, key: str, kept: Sequence[str], refreshed: Sequence[str], run: int,
+              order: Sequence[str] = VERSION_COLS) -> DataFrame:
+    """Merge the record versions of one run into a stored table that remembers where its values come from.
+
+    A stored row has its key, ``first`` (the ``kept`` values of the earliest version ever seen), ``last`` (the
+    ``refreshed`` values of the latest) and ``runs``, the runs that held versions of it.  Versions are placed by
+    capture time, whichever run brings them, so any split of the captures into runs gives the same values and
+    merging a run again changes nothing.
+    """
+    parts = versions.groupBy(key).agg(
+        F.min_by(F.struct(*order, *[c for c in kept if c not in order]), _ver(order)).alias("first"),
+        F.max_by(F.struct(*order, *[c for c in refreshed if c not in order]), _ver(order)).alias("last")).withColumn("runs", F.array(F.lit(run)))
+    if stored is None:
+        return parts
+    at = lambda side: F.struct(*[F.col(side)[c] for c in order])
+    return stored.unionByName(parts).groupBy(key).agg(
+        F.min_by("first", at("first")).alias("first"), F.max_by("last", at("last")).alias("last"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"))
+
+
 def update_stored(stored: DataFrame, new: DataFrame, key: str, refreshed: Sequence[str]) -> DataFrame:
     """Insert-or-update of ``new`` rows into a stored table, both with one row per key.
 

@@ -154,6 +154,19 @@ def link_records(pages: DataFrame) -> DataFrame:
     return x.select(*keep, F.col("url").alias("src_url"), F.posexplode("hrefs").alias("pos", "url"))
 
 
+def followed_links(pages: DataFrame) -> DataFrame:
+    """Every anchor of every page with its place in a listing: `is_post` for post anchors, `is_next` for the next-page link.
+
+    One pass reads links and listing fields. `pages` needs the column route; only listing captures have posts and next pages.
+    """
+    x = extract_fields(pages, P.LINKS + P.LISTING)
+    href, listing = F.get("next_href", 0), F.coalesce(F.col("route") == "listing", F.lit(False))
+    links = x.select("response_id", "fetched_at", F.col("url").alias("src_url"), listing.alias("listing"), F.flatten("entries.href_abs").alias("posts"),
+                     F.when(href != "", F.get("next_abs", 0)).alias("next"), F.posexplode("hrefs").alias("pos", "url"))
+    return links.select("response_id", "fetched_at", "src_url", "pos", "url", (F.col("listing") & F.array_contains("posts", F.col("url"))).alias("is_post"),
+                        (F.col("listing") & F.coalesce(F.col("url") == F.col("next"), F.lit(False))).alias("is_next"))
+
+
 # JSON API bodies.
 
 ANSWER_PAGE = ("data array<struct<id:long,url:string,question:struct<id:long>,author:struct<id:string>,"

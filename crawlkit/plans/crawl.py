@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkit.functions.urls import canonical_url, host, question_pattern
+from crawlkit.functions.urls import canonical_url, host, question_page
 from crawlkit.operators import links as L
 from crawlkit.operators import records as R
 from crawlkit.operators.graph import chain_shortcuts, reachable, shortest_depths
@@ -138,32 +138,16 @@ def _allowed(df: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frontier_candidates(spark: SparkSession, data_dir: str, domain: str = QA_DOMAIN) -> DataFrame:
-    """Routed https link candidates with the capture they were found on.
+    """Routed https links to allowed hosts, with the time of the capture they were found on.
 
-    Listing post anchors route to 'article' and next-page links to
-    'listing'; question URLs (wherever linked) are cut and route to
-    'question'; other links found on Q&A pages route to 'page'.  Links on
-    blog pages that are neither are not followed.
+    Post anchors of listing pages route to 'article' and their next-page links to 'listing'; question URLs are cut and
+    route to 'question'; every other link routes to 'page'.
     """
-    pages = html_pages(spark, data_dir, FRONTIER_ROUTES)
-    links = R.link_records(pages.select("response_id", "url", "fetched_at", "body")) \
-        .dropDuplicates(["response_id", "pos"])
-    pat = question_pattern(domain)
-    cut = F.regexp_extract(F.col("url"), pat, 1)
-    on_qa = host(F.col("src_url")) == domain
-    routed = links.select(
-        "response_id", "fetched_at", "pos",
-        F.when(cut != "", cut).otherwise(F.col("url")).alias("url"),
-        F.when(cut != "", F.lit("question")).when(on_qa, F.lit("page")).alias("route"),
-    ).filter(F.col("route").isNotNull())
-    listing = written_listings(spark, data_dir)
-    entries = R.listing_entries(listing).select(
-        "response_id", "fetched_at", "pos", F.col("post_url").alias("url"), F.lit("article").alias("route"))
-    nxt = listing.filter(F.get("next_href", 0).isNotNull() & (F.get("next_href", 0) != "")).select(
-        "response_id", "fetched_at", F.lit(-1).alias("pos"), F.get("next_abs", 0).alias("url"),
-        F.lit("listing").alias("route"))
-    cands = routed.unionByName(entries).unionByName(nxt)
-    return _allowed(L.filter_https(cands), spark, data_dir)
+    links = L.filter_https(R.followed_links(html_pages(spark, data_dir, FRONTIER_ROUTES)))
+    cut = question_page(F.col("url"), domain)
+    is_question = ~F.col("is_post") & ~F.col("is_next") & (cut != "")
+    route = F.when(F.col("is_post"), "article").when(F.col("is_next"), "listing").when(is_question, "question").otherwise("page")
+    return _allowed(links.select(F.when(is_question, cut).otherwise(F.col("url")).alias("url"), route.alias("route"), "fetched_at"), spark, data_dir)
 
 
 def next_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -172,16 +156,14 @@ def next_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None
     run = Run(spark, "next_frontier", out_dir)
     starts = read_table(spark, data_dir, "start_urls")
     seeds = starts.filter(~F.col("dont_filter")).select(
-        "url", "route", F.lit(0).alias("stage"), F.lit(None).cast("timestamp").alias("fetched_at"),
-        F.lit(None).cast("long").alias("response_id"), F.lit(None).cast("int").alias("pos"))
-    links = frontier_candidates(spark, data_dir, domain).select(
-        "url", "route", F.lit(1).alias("stage"), "fetched_at", "response_id", "pos")
+        "url", "route", F.lit(0).alias("stage"), F.lit(None).cast("timestamp").alias("fetched_at"))
+    links = frontier_candidates(spark, data_dir, domain).select("url", "route", F.lit(1).alias("stage"), "fetched_at")
     cands = seeds.unionByName(links).withColumn("canonical", canonical_url(F.col("url")))
     seen = read_table(spark, data_dir, "seen_requests").select(canonical_url(F.col("url")).alias("canonical")) \
         .distinct()
     # One row per URL before the join, so a URL that every page links does not reach it once per link.
     first = cands.groupBy("canonical").agg(
-        F.min_by("route", F.struct("stage", "fetched_at", "response_id", "pos", "route")).alias("route"))
+        F.min_by("route", F.struct("stage", "fetched_at", "route")).alias("route"))
     fresh = first.join(seen, "canonical", "left_anti")
     out = fresh.select(F.col("canonical").alias("url"), "route", F.lit(False).alias("dont_filter")).unionByName(
         starts.filter(F.col("dont_filter")).select("url", "route", "dont_filter"))
@@ -189,20 +171,16 @@ def next_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def page_edges(spark: SparkSession, data_dir: str, domain: str = QA_DOMAIN) -> DataFrame:
-    """Edges between canonical page URLs: followed https links on allowed hosts, question links cut."""
-    links = link_copies(spark, data_dir)
-    links = _allowed(L.filter_https(links), spark, data_dir)
-    cut = F.regexp_extract(F.col("url"), question_pattern(domain), 1)
-    dst = F.when(cut != "", cut).otherwise(F.col("url"))
-    return links.select(canonical_url(F.col("src_url")).alias("src"), canonical_url(dst).alias("dst"))
+    """(src, dst, is_next) between canonical URLs: https links of usable captures to allowed hosts, question links cut.
 
-
-def next_page_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical (listing page, next listing page) pairs of the captured listing pages."""
-    listing = listing_pages(spark, data_dir)
-    href = F.get("next_href", 0)
-    return listing.filter(href.isNotNull() & (href != "")).select(
-        canonical_url(F.col("url")).alias("src"), canonical_url(F.get("next_abs", 0)).alias("dst"))
+    `is_next` marks steps from a listing page to the next one. API responses count too, if their text holds anchors.
+    """
+    pages = usable_pages(spark, data_dir, None, extra=("route",))
+    pages = pages.filter(~F.coalesce(F.col("route").isin(*JSON_ROUTES), F.lit(False)) | F.col("body").rlike("(?i)<a[^a-z]"))
+    links = _allowed(L.filter_https(R.followed_links(pages)), spark, data_dir)
+    cut = question_page(F.col("url"), domain)
+    dst = F.when(cut != "", cut).otherwise(F.col("url"))
+    return links.select(canonical_url(F.col("src_url")).alias("src"), canonical_url(dst).alias("dst"), "is_next")
 
 
 def reachable_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -217,9 +195,8 @@ def reachable_pages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     walk's.
     """
     run = Run(spark, "reachable_pages", out_dir)
-    edges = run.write(page_edges(spark, data_dir).distinct(), "edges")
-    steps = next_page_steps(spark, data_dir).join(edges, ["src", "dst"], "left_semi")
-    shortcuts = chain_shortcuts(spark, steps, run.path("shortcuts"))
+    edges = run.write(page_edges(spark, data_dir).groupBy("src", "dst").agg(F.max("is_next").alias("is_next")), "edges")
+    shortcuts = chain_shortcuts(spark, edges.filter("is_next"), run.path("shortcuts"))
     weighted = edges.select("src", "dst", F.lit(1).alias("w")).unionByName(shortcuts)
     seeds = read_table(spark, data_dir, "start_urls").select(canonical_url(F.col("url")).alias("node"))
     found = shortest_depths(spark, weighted, seeds, run.path("rounds"), max_depth)

@@ -81,8 +81,8 @@ def upsert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_by_key(versions, ["job_id"], JOB_KEPT, JOB_REFRESHED)
 
 
-def delta_from_previous(df: DataFrame, key: str, value: str, order: tuple[str, ...], path: str) -> DataFrame:
-    """Add ``<value>_delta``: the value minus that of the previous row of the same key.
+def with_previous(df: DataFrame, key: str, value: str, order: tuple[str, ...], path: str) -> DataFrame:
+    """Add ``previous_<value>``: the value of the previous row of the same key, NULL in its first row.
 
     A plain window over ``key`` would put every row of a hot key in one task.
     Instead the rows are range-partitioned on (key, order), which splits even
@@ -102,7 +102,7 @@ def delta_from_previous(df: DataFrame, key: str, value: str, order: tuple[str, .
     last = last.withColumn("_prev_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
     d = d.join(last.select(key, "_bucket", "_prev_bucket"), [key, "_bucket"], "left")
     prev = F.when(F.col("_rn") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev"))
-    return d.withColumn(f"{value}_delta", F.col(value) - prev).drop("_bucket", "_prev", "_rn", "_prev_bucket")
+    return d.withColumn(f"previous_{value}", prev).drop("_bucket", "_prev", "_rn", "_prev_bucket")
 
 
 def question_count_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,9 +111,9 @@ def question_count_history(spark: SparkSession, data_dir: str, out_dir: str | No
     v = PR.question_versions(spark, data_dir).filter(F.col("question_id").isNotNull()) \
         .select("question_id", "response_id", "fetched_at", "answers_count", "watch_user_count") \
         .dropDuplicates(["response_id"])
-    h = delta_from_previous(v, "question_id", "answers_count", ("fetched_at", "response_id"), run.path("ranged"))
+    h = with_previous(v, "question_id", "answers_count", ("fetched_at", "response_id"), run.path("ranged"))
     return h.select("question_id", "response_id", "fetched_at", "answers_count", "watch_user_count",
-                    F.col("answers_count_delta").alias("answers_delta"))
+                    (F.col("answers_count") - F.col("previous_answers_count")).alias("answers_delta"))
 
 
 def write_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"

@@ -36,6 +36,8 @@ ENDPOINT_CHECKS = T.StructType([
     T.StructField("checked_at", T.TimestampType()),
 ])
 
+LISTED_CHECKS = ENDPOINT_CHECKS  # checks of endpoints that proxy list pages show
+
 SEEN_REQUESTS = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("seen_at", T.TimestampType()),
@@ -56,6 +58,7 @@ SCHEMAS = {
     "captures": CAPTURES,
     "asset_results": ASSET_RESULTS,
     "endpoint_checks": ENDPOINT_CHECKS,
+    "listed_checks": LISTED_CHECKS,
     "seen_requests": SEEN_REQUESTS,
     "start_urls": START_URLS,
     "allowed_domains": ALLOWED_DOMAINS,
