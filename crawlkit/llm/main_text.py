@@ -18,18 +18,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlkit.llm.words import slices
+
 # Elements whose content is never text of the page.
-SILENT = "script|style|noscript|template|textarea|title|iframe|svg|select|object"
+SILENT = {x: re.compile(rf"</{x}\s*>", re.I) for x in "script style noscript template textarea title iframe svg select object".split()}
+# A comment, a tag or another declaration; one that never ends takes the rest of the page. Quotes count where a value begins.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(?P<silent>{SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>""", re.S | re.I)
+    r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S | re.I)
+DEEPEST = 128  # open elements; those within count as part of the last
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 OTHER = frozenset("nav header footer aside form menu button dialog head".split())
+MENUS = frozenset("nav footer menu button dialog".split())  # hold no article, however much of the page they are
 NAMED_OTHER = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|newsletter|popup|modal|comments?|disqus|repl(?:y|ies)"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|newsletter|popup|modal|comments?(?:list|form|area)?|disqus|repl(?:y|ies)"
     r"|sidebar|menu|nav\w*|breadcrumbs?|footer|header|masthead|related|share|social|widget)(?:$|[\s_-])", re.I)
+TITLE_NAMES = re.compile(r"(?:entry|post|article|story|content)[_-]header", re.I)
+CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
@@ -44,16 +50,23 @@ def text_nodes(html: str) -> tuple[list[Node], set[Element]]:
     path: list[Element] = []
     nodes: list[Node] = []
     other: set[Element] = set()
-    at, number, apart = 0, 0, True
-    for found in [*TOKEN.finditer(html), None]:
+    at, number, apart, here = 0, 0, True, ()
+    while at < len(html):
+        found = TOKEN.search(html, at)
         text = html[at:found.start() if found else len(html)]
         if text:
-            nodes.append((tuple(path), unescape(text), apart))
+            here = here if len(here) == len(path) and here[-1:] == tuple(path[-1:]) else tuple(path)
+            nodes.append((here, unescape(text), apart))
             apart = False
         if not found:
             break
         at = found.end()
         tag = (found["tag"] or "").lower()
+        if tag in SILENT and not found["close"]:
+            if not (tag == "svg" and found["attributes"].endswith("/")):
+                end = SILENT[tag].search(html, at)
+                at = end.end() if end else len(html)
+            continue
         if not tag:
             continue
         apart = apart or tag not in INLINE
@@ -61,7 +74,7 @@ def text_nodes(html: str) -> tuple[list[Node], set[Element]]:
             open_tags = [t for t, _ in path]
             if tag in open_tags:
                 del path[len(path) - 1 - open_tags[::-1].index(tag):]
-        elif tag not in VOID:
+        elif tag not in VOID and len(path) < DEEPEST:
             tags = [t for t, _ in path]
             if tag in ENDS_PARAGRAPH and "p" in tags:
                 last = len(tags) - 1 - tags[::-1].index("p")
@@ -71,7 +84,7 @@ def text_nodes(html: str) -> tuple[list[Node], set[Element]]:
                 path.pop()
             number += 1
             path.append((tag, number))
-            names = " ".join("".join(x) for x in NAMES.findall(found["attributes"]))
+            names = TITLE_NAMES.sub("", CAMEL.sub("-", " ".join("".join(x) for x in NAMES.findall(found["attributes"]))))
             if tag not in ("html", "body", "article", "main") and (tag in OTHER and not (tag == "header" and "article" in tags) or NAMED_OTHER.search(names)):
                 other.add((tag, number))
     return nodes, other
@@ -111,7 +124,7 @@ def without_others(nodes: list[Node], other: set[Element], threshold: float) ->
             outside += 0 if other.intersection(path) else size
             for element in path:
                 within[element] += size
-    around = {e for e in other if total and 10 * within[e] >= 9 * total}
+    around = {e for e in other if e[0] not in MENUS and total and 10 * within[e] >= 9 * total}
     article = max((e for e in within if e[0] in ("article", "main")), key=within.__getitem__, default=None)
     if article and within[article] >= outside:
         path = next(path for path, _, _ in nodes if article in path)
@@ -184,7 +197,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     others = [c for c in pages.columns if c != text_col]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, html_col):
             texts = pa.array([main_text(x) for x in batch[html_col].to_pylist()], pa.string())
             keep = [c for c in others if c != html_col]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), texts], [*keep, text_col])

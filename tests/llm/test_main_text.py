@@ -1,8 +1,10 @@
 """Main text of made-up pages."""
 
+import time
+
 import pytest
 
-from crawlkit.llm.main_text import main_text
+from crawlkit.llm.main_text import extract_main_text, main_text
 
 PROSE = [f"Sentence {i} of this page is long enough, and it has marks; so it reads as prose." for i in range(12)]
 BODY = "".join(f"<p>{x}</p>" for x in PROSE)
@@ -26,3 +28,32 @@ def test_all_prose_without_lists_of_links():
     page = f"<body>{MENU}<div class=post><h1>Title</h1><div>{intro}</div><ul><li>one</li></ul>{links}<div>{body}</div></div><div>Imprint</div></body>"
     assert main_text(page) == f"Title {intro} one {body}"
     assert main_text(f"<body><article><h1>Title</h1>{BODY}{links}</article></body>") == " ".join(["Title", *PROSE])
+
+
+@pytest.mark.parametrize("link", ["<a href=/o'neill>who</a>", '<a title=5" href=/x>who</a>', "<a href='/o\"neill' data-x=\"it's > that\">who</a>", "<a href= '/x'>who</a>"])
+def test_quotes_in_attributes_cost_no_text(link):
+    assert main_text(f"<body><article>{BODY}<p>Ask {link} now. It's late, isn't it?</p></article></body>") == " ".join([*PROSE, "Ask who now. It's late, isn't it?"])
+
+
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_titles_stay_and_adverts_and_comments_go(outer):
+    page = (f'<body>{MENU}<{outer}><div class="entry-header"><h1>Title</h1></div><div class="adBox"><p>Buy this, now. It is cheap!</p></div>{BODY}</{outer}>'
+            '<ol class="commentlist"><li><p>A reader wrote this, and more.</p></li></ol></body>')
+    assert main_text(page) == " ".join(["Title", *PROSE])
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<svg ", "<b>x", "<!", "</", "<a b='", "<div><p>", "<script>", "<li>a, b.", "<a b=", "<"])
+def test_long_broken_pages_take_seconds(piece):
+    start = time.monotonic()
+    assert main_text(f"<body><article>{BODY}</article>" + piece * (1_000_000 // len(piece))).startswith(PROSE[0])
+    assert time.monotonic() - start < 40
+
+
+def test_null_empty_repeated_and_clashing_rows(spark):
+    page, long = f"<article>{BODY}</article>", f"<article>{BODY * 2000}</article>"
+    rows = [(1, None, "u", "old"), (2, "", "u", "old"), (3, page, None, None), (3, page, None, None), (None, long, "u", "x"), (4, "<nav>Menu</nav>", "u", "x")]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, url string, text string")).collect()
+    prose = " ".join(PROSE)
+    assert sorted(((r.page_id or 0), r.text, r.url or "") for r in got) == sorted(
+        [(1, "", "u"), (2, "", "u"), (3, prose, ""), (3, prose, ""), (0, " ".join([prose] * 2000), "u"), (4, "", "u")])
+    assert extract_main_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
