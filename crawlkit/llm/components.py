@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crawlkit.session import write_parquet
@@ -37,8 +37,9 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     edges = write_parquet(edges.select("a", "b").where("a != b").distinct(), f"{folder}/edges-0")
     before = None
     for i in count(1):
-        edges = write_parquet(star(star(edges, True), False), f"{folder}/edges-{i}")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        seen = Observation()
+        found = star(star(edges, True), False).observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum"))
+        edges, now = write_parquet(found, f"{folder}/edges-{i}"), seen.get
         if now == before:
             break
         before = now
