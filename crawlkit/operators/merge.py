@@ -89,3 +89,20 @@ def update_stored(stored: DataFrame, new: DataFrame, key: str, refreshed: Sequen
         return F.when(F.col(first).isNotNull(), F.col(first)[c]).otherwise(F.col(other)[c]).alias(c)
 
     return both.select(key, *map(value, cols))
+
+
+MEMBER_BITS = 1 << 28  # 32 MB
+
+
+def mark_members(df: DataFrame, ids: DataFrame, col: str, name: str) -> DataFrame:
+    """Add the boolean ``name``: true where ``df[col]`` is among ``ids[col]``, and for few other rows by chance.
+
+    The ids become bits of a table of at most 32 MB, which is broadcast, so no row of ``df`` is shuffled.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(MEMBER_BITS)) + 1
+    table = ids.select(place(F.col(col)).alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    bit = F.bitmap_bit_position(place(F.col(col)))
+    byte = F.conv(F.hex(F.substr("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    joined = df.withColumn("_part", F.bitmap_bucket_number(place(F.col(col)))).join(F.broadcast(table), "_part", "left")
+    return joined.withColumn(name, F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))).drop("_part", "_bits")

@@ -105,15 +105,21 @@ def with_previous(df: DataFrame, key: str, value: str, order: tuple[str, ...], p
     return d.withColumn(f"previous_{value}", prev).drop("_bucket", "_prev", "_rn", "_prev_bucket")
 
 
+def delta_from_previous(df: DataFrame, key: str, value: str, order: tuple[str, ...], path: str) -> DataFrame:
+    """Add ``<value>_delta``: the value minus that of the previous row of the same key."""
+    before = f"previous_{value}"
+    return with_previous(df, key, value, order, path).withColumn(f"{value}_delta", F.col(value) - F.col(before)).drop(before)
+
+
 def question_count_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-question time series of counts across captures, with the change in answers."""
     run = Run(spark, "question_count_history", out_dir)
     v = PR.question_versions(spark, data_dir).filter(F.col("question_id").isNotNull()) \
         .select("question_id", "response_id", "fetched_at", "answers_count", "watch_user_count") \
         .dropDuplicates(["response_id"])
-    h = with_previous(v, "question_id", "answers_count", ("fetched_at", "response_id"), run.path("ranged"))
+    h = delta_from_previous(v, "question_id", "answers_count", ("fetched_at", "response_id"), run.path("ranged"))
     return h.select("question_id", "response_id", "fetched_at", "answers_count", "watch_user_count",
-                    (F.col("answers_count") - F.col("previous_answers_count")).alias("answers_delta"))
+                    F.col("answers_count_delta").alias("answers_delta"))
 
 
 def write_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlkit.functions import text as C
 from crawlkit.functions.urls import url_id as md5_id
-from crawlkit.operators.links import BROADCAST_ROWS
-from crawlkit.operators.merge import keep_latest_by_key
+from crawlkit.operators.merge import keep_latest_by_key, mark_members
 from crawlkit.operators.records import is_json_object
 from crawlkit.plans import records as PR
 from crawlkit.plans.run import Run
@@ -30,8 +29,9 @@ def reject_reason(df: DataFrame, check_json: bool = False):
 def ingest_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read captures with the declared schema, drop copies, quarantine bad rows, write the clean table.
 
-    Copies of a response are found on ids alone, and only the bodies of
-    repeated responses are shuffled to keep one of each.  The clean table is
+    Copies of a response are found on ids alone.  A table of bits, of a fixed
+    size however many ids repeat, then splits the scan: only captures that may
+    have copies are shuffled to keep one of each.  The clean table is
     written as ``captures.parquet`` in the run folder, partitioned by route: a
     folder holding it can be passed as ``data_dir`` to the other jobs, whose
     route filters then prune to the files of their route instead of scanning
@@ -45,12 +45,9 @@ def ingest_captures(spark: SparkSession, data_dir: str, out_dir: str | None = No
     run.write(rejects.dropDuplicates(["response_id"]), "rejects")
     clean = tagged.filter(F.col("reason").isNull()).select(*caps.columns)
     repeated = run.write(caps.groupBy("response_id").count().filter("count > 1").select("response_id"), "repeated")
-    if repeated.count() <= BROADCAST_ROWS:
-        ids = F.broadcast(repeated)
-        once = clean.join(ids, "response_id", "left_semi").dropDuplicates(["response_id"])
-        clean = clean.join(ids, "response_id", "left_anti").unionByName(once)
-    else:
-        clean = clean.dropDuplicates(["response_id"])
+    marked = mark_members(clean, repeated, "response_id", "may_repeat")
+    once = marked.filter("may_repeat").dropDuplicates(["response_id"])
+    clean = marked.filter("not may_repeat").unionByName(once).drop("may_repeat")
     clean.write.mode("overwrite").partitionBy("route").parquet(run.path("captures.parquet"))
     back = read_captures(spark, run.root)
     return back.select("response_id", "url", "request_url", "route", "status", "body", "fetched_at")

@@ -64,3 +64,13 @@ def test_question_count_history_equals_a_sorted_walk(spark, sf001):
            for r in merges.question_count_history(spark, sf001).collect()}
     assert got == want
     assert max(len(s) for s in by_q.values()) > 20
+
+
+def test_members_are_marked_whatever_their_number(spark):
+    from crawlkit.operators.merge import mark_members
+
+    ids = spark.range(0, 40_000, 2).withColumnRenamed("id", "k")
+    marked = mark_members(spark.range(50_000).withColumnRenamed("id", "k"), ids, "k", "known")
+    assert marked.where("k < 40000 and k % 2 = 0 and not known").count() == 0
+    assert marked.where("known").count() < 20_000 + 20
+    assert "Exchange hashpartitioning(k" not in marked._jdf.queryExecution().toString()

@@ -184,3 +184,35 @@ def test_article_upsert_keeps_first_values_and_refreshes_content(spark, scratch)
     row = merges.upsert_articles(spark, d).collect()
     last = records.build_articles(spark, d).first()
     assert [(r.title, r.front_image_url, r.content) for r in row] == [("Spark & SQL", "https://blog.example.com/a.png", last.content)]
+
+
+def test_frontier_routes_links_of_all_pages(spark, scratch):
+    """Ordinary links on blog pages are followed, and the earliest capture of a link decides on its route."""
+    blog, ask = "https://blog.example.com", "https://ask.example.org"
+    d = write_tables(
+        spark, scratch,
+        captures=[cap(1, f"{blog}/1/", "article", f'<a href="/tag/x">t</a><a href="{blog}/go?to={ask}/question/5">g</a><a href="{ask}/question/6/log">q</a>'),
+                  cap(2, f"{blog}/all/", "listing", LISTING), cap(3, f"{blog}/early", "page", f'<a href="{blog}/2/">early</a>', minutes=-5)],
+        start_urls=[], seen_requests=[], allowed_domains=[("blog", "example.com"), ("qa", "ask.example.org")])
+    frontier = {r.url: r.route for r in crawl.next_frontier(spark, d).collect()}
+    assert frontier == {f"{blog}/tag/x": "page", f"{blog}/go?to={ask}/question/5": "page", f"{ask}/question/6": "question", f"{blog}/1/": "article",
+                        f"{blog}/2/": "page", f"{blog}/all/page/2/": "listing"}
+
+
+def test_pages_reached_from_any_capture(spark, scratch):
+    ask = "https://ask.example.org"
+    d = write_tables(
+        spark, scratch,
+        captures=[cap(1, f"{ask}/api/answers", "answers", f"<p><a href='{ask}/topic/1'>t</a></p>"),
+                  cap(2, f"{ask}/topic/1", None, f'<a href="{ask}/x{ask}/question/7/a">x</a><a href="{ask}/question/8/a">y</a>')],
+        start_urls=[(f"{ask}/api/answers", "answers", False)], allowed_domains=[("qa", "ask.example.org")])
+    assert {r.url: r.depth for r in crawl.reachable_pages(spark, d).collect()} == {
+        f"{ask}/api/answers": 0, f"{ask}/topic/1": 1, f"{ask}/x{ask}/question/7/a": 2, f"{ask}/question/8": 2}
+
+
+def test_the_first_rule_routes_a_job_link(spark):
+    rows = [(1, i, u) for i, u in enumerate(["/jobs/5.html?from=/gongsi/1", "/gongsi/2?next=/zhaopin/a", "/jobs/6.html", "/topic/3/jobs/7.html", "/other"])]
+    from crawlkit.operators.links import route_by_rules
+
+    got = {r.pos: r.route for r in route_by_rules(spark.createDataFrame(rows, "response_id long, pos int, url string")).collect()}
+    assert got == {0: "company", 1: "listing", 2: "job", 3: "listing"}
