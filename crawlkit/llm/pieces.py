@@ -275,6 +275,8 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, id_col: str =
     sent to the tasks. A null or empty text has no pieces. Text is encoded as it is, without normalising; the character
     U+2581, by which pieces write a space, comes back as a space, and only texts with it are not restored.
     """
+    if not model_path and not os.environ.get("TOKENIZER_DIR"):
+        raise ValueError("pass model_path, or set TOKENIZER_DIR to the folder that holds piece_bpe_32k.model")
     model = PieceModel(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     model = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
