@@ -199,7 +199,7 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in slices(batches, "text", min(1 << 20, (8 << 20) // len(names))):  # every letter gets a score for each language
+        for batch in slices(batches, "text", min(2 << 20, (16 << 20) // len(names))):  # every letter gets a score for each language
             words = find_words(batch["text"])
             count, none = batch.num_rows, len(model.languages)
             pred, score, cuts, labels = np.full(count, none), np.zeros(count), np.zeros(0, int), np.zeros(0, np.int16)
