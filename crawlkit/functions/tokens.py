@@ -17,8 +17,8 @@ HAN_RUN = r"^\p{IsHan}+$"
 SUGGEST_TYPE = "array<struct<input:array<string>,weight:int>>"
 
 
-def analyze_tokens(text: Column) -> Column:
-    """Distinct terms longer than one character, sorted by code point; [] for NULL."""
+def all_terms(text: Column) -> Column:
+    """Every occurrence of a term longer than one character, in text order; [] for NULL."""
     runs = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), 0)
     pieces = F.transform(
         runs,
@@ -29,8 +29,12 @@ def analyze_tokens(text: Column) -> Column:
             .otherwise(F.array().cast("array<string>")),
         ).otherwise(F.array(r)),
     )
-    terms = F.filter(F.flatten(pieces), lambda t: F.length(t) > 1)
-    return F.array_sort(F.array_distinct(terms))
+    return F.filter(F.flatten(pieces), lambda t: F.length(t) > 1)
+
+
+def analyze_tokens(text: Column) -> Column:
+    """Distinct terms longer than one character, sorted by code point; [] for NULL."""
+    return F.array_sort(F.array_distinct(all_terms(text)))
 
 
 def build_suggestions(fields: list[tuple[Column, int]], dedupe_fields: bool = False) -> Column:

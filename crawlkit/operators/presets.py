@@ -63,6 +63,8 @@ QUESTION_OLD = (
 QUESTION_IMAGES = (
     Field("image_urls", (sel(S(classes=("CopyrightRichText-richText",)), S(tag="img")),),
           take="attr", attr="data-original"),
+    Field("image_urls_abs", (sel(S(classes=("CopyrightRichText-richText",)), S(tag="img")),),
+          take="attr", attr="data-original", resolve=True),
 )
 
 

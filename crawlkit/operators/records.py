@@ -128,7 +128,7 @@ def listing_entries(listing: DataFrame) -> DataFrame:
     e = listing.select("response_id", "fetched_at", "url", F.posexplode("entries").alias("pos", "e"))
     img = F.get(F.col("e.img"), 0)
     return e.select(
-        "response_id", "fetched_at", "pos",
+        "response_id", "fetched_at", "url", "pos",
         F.get(F.col("e.href_abs"), 0).alias("post_url"),
         F.when(img.isNull() | (img == ""), F.lit("")).otherwise(F.get(F.col("e.img_abs"), 0)).alias("thumb_url"),
     )
@@ -142,9 +142,10 @@ def next_page_html(listing: DataFrame) -> DataFrame:
 
 
 def image_records(pages: DataFrame) -> DataFrame:
-    """One row per rich-text image of a question capture, with its lazy-load URL."""
+    """One row per rich-text image of a question capture, with its lazy-load URL as given and made absolute."""
     x = extract_fields(pages, P.QUESTION_IMAGES)
-    return x.select("response_id", F.posexplode("image_urls").alias("pos", "image_url"))
+    images = x.select("response_id", "url", F.posexplode(F.arrays_zip("image_urls", "image_urls_abs")).alias("pos", "i"))
+    return images.select("response_id", "url", "pos", F.col("i.image_urls").alias("image_url"), F.col("i.image_urls_abs").alias("image_abs"))
 
 
 def link_records(pages: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def next_page_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_image_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazy-load URLs of rich-text images on question pages."""
     imgs = R.image_records(usable_pages(spark, data_dir, ("question",)))
-    return imgs.dropDuplicates(["response_id", "pos"])
+    return imgs.select("response_id", "pos", "image_url").dropDuplicates(["response_id", "pos"])
 
 
 def union_frontier(spark: SparkSession, data_dir: str, domain: str = QA_DOMAIN) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crawlkit.functions.tokens import all_terms
 from crawlkit.functions.tokens import analyze_tokens as terms_of
 from crawlkit.functions.tokens import build_suggestions as suggestions
 from crawlkit.operators import search as S
+from crawlkit.operators.relevance import best_documents
 from crawlkit.plans import records as PR
 from crawlkit.plans.run import Run
 
@@ -62,3 +64,34 @@ def token_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_store_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-field document-store shape of the articles."""
     return S.article_store_docs(PR.build_articles(spark, data_dir, write_tables=False))
+
+
+def articles_for_questions(spark: SparkSession, data_dir: str, top: int = 10, out_dir: str | None = None) -> DataFrame:
+    """For every question the `top` blog articles whose title and content match its title best."""
+    run = Run(spark, "articles_for_questions", out_dir)
+    questions = PR.build_questions(spark, data_dir, write_tables=False).select(F.col("question_id").alias("query"), terms_of(F.col("title")).alias("terms"))
+    articles = run.write(PR.build_articles(spark, data_dir, write_tables=False).select(
+        F.col("url_object_id").alias("doc"), F.concat(all_terms(F.col("title")), all_terms(F.col("content"))).alias("terms")), "articles")
+    return best_documents(questions, articles, top, run.path("relevance")).select(
+        F.col("query").alias("question_id"), "rank", F.col("doc").alias("url_object_id"), "score")
+
+
+CHARACTER_REFERENCE = "&[A-Za-z0-9#]+;"
+
+
+def word_cloud_terms(spark: SparkSession, data_dir: str, top: int = 200) -> DataFrame:
+    """The `top` most frequent terms of the titles and contents of each record kind, for a word cloud.
+
+    A record's terms are sorted, so the first of equal ones also counts the record, and one aggregation gives both numbers.
+    """
+    articles, questions, jobs = record_tables(spark, data_dir)
+    texts = articles.select(F.lit("article").alias("kind"), "title", "content").unionByName(
+        questions.select(F.lit("question").alias("kind"), "title", "content")).unionByName(
+        jobs.select(F.lit("job").alias("kind"), "title", F.col("job_desc").alias("content")))
+    content = F.regexp_replace("content", CHARACTER_REFERENCE, " ")
+    terms = texts.select("kind", F.array_sort(F.concat(all_terms(F.col("title")), all_terms(content))).alias("terms"))
+    marked = F.transform("terms", lambda t, i: F.struct(t.alias("term"), (~t.eqNullSafe(F.get("terms", i - 1))).cast("int").alias("new")))
+    counts = terms.select("kind", F.explode(marked).alias("t")).groupBy("kind", "t.term").agg(
+        F.count("*").alias("occurrences"), F.sum("t.new").alias("records"))
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("occurrences"), "term"))
+    return counts.withColumn("rank", rank).filter(F.col("rank") <= top).select("kind", "rank", "term", "occurrences", "records")

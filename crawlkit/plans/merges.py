@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlkit.functions import text as C
+from crawlkit.functions.urls import first_digits
 from crawlkit.operators.merge import keep_first_by_key, keep_latest_by_key, upsert_by_key
 from crawlkit.plans import records as PR
 from crawlkit.plans.run import Run
@@ -105,6 +106,21 @@ def with_previous(df: DataFrame, key: str, value: str, order: tuple[str, ...], p
     return d.withColumn(f"previous_{value}", prev).drop("_bucket", "_prev", "_rn", "_prev_bucket")
 
 
+def with_running_totals(df: DataFrame, key: str, values: tuple[str, ...], order: tuple[str, ...], path: str) -> DataFrame:
+    """Add ``total_<value>`` for each value: its sum over the rows of the same key up to and including this one.
+
+    Rows are range-partitioned as in ``with_previous``, so a hot key is summed in many tasks; each range then adds the
+    totals of the ranges before it.
+    """
+    d = write_parquet(df.repartitionByRange(key, *order).withColumn("_bucket", F.spark_partition_id()), path)
+    sums = d.groupBy(key, "_bucket").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(key, "_bucket", *[F.coalesce(F.sum(f"_{v}").over(earlier), F.lit(0)).alias(f"_{v}") for v in values])
+    inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.select("*", *[F.sum(v).over(inside).alias(f"total_{v}") for v in values]).join(sums, [key, "_bucket"])
+    return d.withColumns({f"total_{v}": F.col(f"total_{v}") + F.col(f"_{v}") for v in values}).drop("_bucket", *[f"_{v}" for v in values])
+
+
 def delta_from_previous(df: DataFrame, key: str, value: str, order: tuple[str, ...], path: str) -> DataFrame:
     """Add ``<value>_delta``: the value minus that of the previous row of the same key."""
     before = f"previous_{value}"
@@ -122,6 +138,31 @@ def question_count_history(spark: SparkSession, data_dir: str, out_dir: str | No
                     F.col("answers_count_delta").alias("answers_delta"))
 
 
+POSTING_FIELDS = ("title", "salary", "job_city", "work_years", "degree_need", "job_type")
+
+
+def job_posting_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each version of every job posting, and from when to when it was online.
+
+    A version lasts until a capture shows other values or finds the posting gone (status 404). A posting that comes back
+    starts a new version. Failed captures and pages without a title tell nothing and are left out.
+    """
+    run, order = Run(spark, "job_posting_history", out_dir), ("fetched_at", "response_id")
+    shown = PR.job_versions(spark, data_dir).filter("title is not null").select("job_id", *order, F.struct(*POSTING_FIELDS).alias("posting"))
+    gone = read_captures(spark, data_dir).filter("route = 'job' and status = 404").select(
+        first_digits(F.col("url")).alias("job_id"), *order, F.lit(None).cast(shown.schema["posting"].dataType).alias("posting"))
+    seen = shown.unionByName(gone).filter("job_id is not null").dropDuplicates(["response_id"]).withColumn("state", F.struct("posting"))
+    seen = with_previous(seen, "job_id", "state", order, run.path("ranged"))
+    began = ~F.col("state").eqNullSafe(F.col("previous_state"))
+    steps = seen.select("job_id", *order, "posting", began.cast("int").alias("runs"), (began & F.col("posting").isNotNull()).cast("int").alias("versions"))
+    runs = run.write(with_running_totals(steps, "job_id", ("runs", "versions"), order, run.path("steps")).groupBy("job_id", "total_runs").agg(
+        F.first("total_versions").cast("int").alias("version"), F.min("fetched_at").alias("valid_from"), F.count("*").alias("captures"),
+        F.first("posting").alias("posting")), "runs")
+    ends = runs.select("job_id", (F.col("total_runs") - 1).alias("total_runs"), F.col("valid_from").alias("valid_to"))
+    return runs.filter("posting is not null").join(ends, ["job_id", "total_runs"], "left").select(
+        "job_id", "version", "valid_from", "valid_to", "captures", "posting.*")
+
+
 def write_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
                       ) -> DataFrame:
     """One collection folder per record kind, first version of each key kept; endpoints appended.

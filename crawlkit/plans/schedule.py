@@ -1,4 +1,4 @@
-"""What to fetch next: failed URLs, pages due again, API requests still to make."""
+"""What to fetch next: failed URLs, pages due again, API requests still to make, images not stored yet."""
 
 from __future__ import annotations
 
@@ -13,7 +13,6 @@ from crawlkit.plans.run import Run
 from crawlkit.sources.tables import is_usable, read_captures, read_table, usable_pages, version
 
 
-
 def capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """(url, response_id, fetched_at, route, status, ok) of every capture once, without its body."""
     caps = read_captures(spark, data_dir)
@@ -79,3 +78,23 @@ def next_api_frontier(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.min(F.struct("url", "route")).alias("first"))
     done = read_captures(spark, data_dir).select("url").unionByName(read_table(spark, data_dir, "seen_requests").select("url")).select(*request_key(F.col("url"))).distinct()
     return run.write(wanted.join(done, ["path", "page_offset"], "left_anti").select("path", "page_offset", "first.route", "first.url"), "frontier")
+
+
+def next_image_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images of captured pages that are not stored yet, with the pages that show them and their failed attempts.
+
+    Blog thumbnails and question pictures count. One successful attempt is enough, whatever came before or after it.
+    """
+    thumbs = R.listing_entries(crawl.listing_pages(spark, data_dir)).select(
+        F.col("thumb_url").alias("image_url"), "url", F.lit(True).alias("thumbnail"))
+    pictures = R.image_records(usable_pages(spark, data_dir, ("question",))).filter("image_url != ''").select(
+        F.col("image_abs").alias("image_url"), "url", F.lit(False).alias("thumbnail"))
+    shown = thumbs.unionByName(pictures).filter(F.col("image_url").rlike("^(?i)https?://")).groupBy("image_url", "url").agg(
+        F.bool_or("thumbnail").alias("thumbnail"))
+    images = shown.groupBy("image_url").agg(
+        F.when(F.bool_or("thumbnail"), "thumbnail").otherwise("question").alias("source"), F.count("*").alias("pages"))
+    attempts = read_table(spark, data_dir, "asset_results").distinct().groupBy(F.col("url").alias("image_url")).agg(
+        F.coalesce(F.bool_or(F.col("ok") & F.col("path").isNotNull()), F.lit(False)).alias("stored"),
+        F.count("*").alias("failed_attempts"), F.max("stored_at").alias("last_attempt_at"))
+    return images.join(attempts, "image_url", "left").filter("stored is null or not stored").select(
+        "image_url", "source", "pages", F.coalesce("failed_attempts", F.lit(0)).alias("failed_attempts"), "last_attempt_at")

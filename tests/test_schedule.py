@@ -71,3 +71,22 @@ def test_open_api_requests(spark, scratch):
     write_tables(spark, scratch, captures=rows + rows, seen_requests=[(f"{api}members/zoe/followees?limit=1#top", None)])
     got = {(r.path, r.page_offset, r.route) for r in schedule.next_api_frontier(spark, scratch).collect()}
     assert got == {(f"{api}members/zoe/followers", 20, "followers"), (f"{api}members/Bob", 0, "profile")}
+
+
+def test_images_to_download(spark, scratch):
+    page = lambda *images: '<div id="archive"><div class="floated-thumb">' + "".join(
+        f'<div class="post-thumb"><a href="/p/{i}"><img src="{x}"></a></div>' for i, x in enumerate(images)) + "</div></div>"
+    answer = lambda *images: '<div class="CopyrightRichText-richText">' + "".join(f'<img data-original="{x}">' for x in images) + "<img></div>"
+    blog, ask = "https://blog.example.org/all/", "https://ask.example.org/question/1"
+    captures = [(1, blog, None, "listing", 200, page("/a.jpg", "", "data:image/png;base64,xx", "/stored.jpg"), DAY),
+                (2, f"{blog}2", None, "listing", 200, page("/a.jpg", "/a.jpg", "/once.jpg"), DAY),
+                (3, blog, None, "listing", 200, page("/a.jpg"), DAY),
+                (4, ask, None, "question", 200, answer("//blog.example.org/a.jpg", "q.png", ""), DAY),
+                (5, ask, None, "question", 404, answer("/gone.png"), DAY)]
+    site, later = "https://blog.example.org", DAY + dt.timedelta(hours=1)
+    results = [(f"{site}/a.jpg", False, None, DAY), (f"{site}/a.jpg", False, None, DAY), (f"{site}/a.jpg", True, None, later),
+               (f"{site}/stored.jpg", True, "full/1.jpg", DAY), (f"{site}/stored.jpg", False, None, later), (f"{site}/once.jpg", None, None, DAY)]
+    write_tables(spark, scratch, captures=captures + captures[:2], asset_results=results)
+    assert {tuple(r) for r in schedule.next_image_downloads(spark, scratch).collect()} == {
+        (f"{site}/a.jpg", "thumbnail", 3, 2, later), (f"{site}/once.jpg", "thumbnail", 1, 1, DAY),
+        ("https://ask.example.org/question/q.png", "question", 1, 0, None)}
