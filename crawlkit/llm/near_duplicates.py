@@ -179,24 +179,25 @@ def chosen(turn: int, waiting: str) -> Column:
 
 
 def linked_sets(members: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Links that join the sets of members(set, size, parts, block, members) as all links between them would.
+    """(set, component) of the sets of members(set, size, parts, block, members) that link with another one.
 
     The first turn needs no join: small blocks are compared whole. Later turns read large blocks alone.
     """
     large = members.where(F.col("members") > LEADERS)
     rows = members.withColumn("leader", chosen(0, "members"))
     done = rows.where("leader").select("set")
-    open_sets, links = None, None
+    open_sets, links, named = None, None, None
     for turn in count():
         if turn:
             sizes = open_sets.groupBy("block", "component").agg(F.count("*").alias("n")).groupBy("block").agg(
                 F.max_by("component", F.struct("n", "component")).alias("largest"))
-            waiting = open_sets.join(done, "set", "left_anti").join(sizes, "block").where("component != largest")
+            waiting = write_parquet(open_sets.join(done, "set", "left_anti").join(sizes, "block").where("component != largest").select("set", "block"),
+                                    f"{folder}/waiting-{turn}")
+            if waiting.isEmpty():
+                return named
             share = waiting.groupBy("block").agg(F.count("*").alias("waiting"))
             leaders = write_parquet(waiting.join(share, "block").where(chosen(turn, "waiting")).select("set", "block"), f"{folder}/leaders-{turn}")
             if leaders.isEmpty():
-                if waiting.isEmpty():
-                    break
                 continue
             done = done.unionByName(leaders.select("set"))
             rows = large.join(leaders.select("block").distinct(), "block", "left_semi").join(
@@ -206,12 +207,11 @@ def linked_sets(members: DataFrame, percent: int, folder: str) -> DataFrame:
             F.array(F.pmod(F.xxhash64("set"), parts).cast("int")))))
         found = write_parquet(dealt.groupBy("block", "part").applyInPandas(compare(percent), "a long, b long"), f"{folder}/links-{turn}")
         links = found if links is None else links.unionByName(found)
-        if not turn and large.isEmpty():
-            break
         named = connected_components(links, f"{folder}/turn-{turn}").withColumnRenamed("node", "set")
+        if not turn and large.isEmpty():
+            return named
         open_sets = write_parquet(large.select("set", "block").join(named, "set", "left").withColumn("component", F.coalesce("component", "set")),
                                   f"{folder}/open-{turn}")
-    return links
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 75,
@@ -233,12 +233,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = rows.groupBy("set").agg(F.first("n_shingles").alias("size"))
     sets = write_parquet(shared.join(sizes, "set").where(F.col("shared") * 100 >= F.col("size") * percent).drop("shared"), f"{folder}/sets")
     members = write_parquet(sets.join(blocks(sets, percent, folder), "set"), f"{folder}/members")
-    links = linked_sets(members, percent, folder)
-    classes = rows.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"))
-    if links is not None:
-        named = connected_components(links, f"{folder}/linked").withColumnRenamed("node", "set")
-        classes = classes.join(named, "set", "left")
-        groups = classes.where("component is not null").groupBy("component").agg(F.min("first_id").alias("least"))
-        classes = classes.join(groups, "component", "left").select("set", F.coalesce("least", "first_id").alias("first_id"))
+    classes = rows.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first_id")).join(
+        linked_sets(members, percent, folder), "set", "left")
+    groups = classes.where("component is not null").groupBy("component").agg(F.min("first_id").alias("least"))
+    classes = classes.join(groups, "component", "left").select("set", F.coalesce("least", "first_id").alias("first_id"))
     return rows.join(classes, "set", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id")).alias("component_id"))
