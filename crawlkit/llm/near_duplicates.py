@@ -32,7 +32,9 @@ from crawlkit.session import run_dir, write_parquet
 BUCKET_BYTES = 16 << 20  # text behind one bucket of tokens
 LEADERS = 512  # of a block in one turn
 PART = 2048  # members of a block in one task
-CELL = np.dtype([("token", "<u4"), ("held", "<u2")])
+CELL = np.dtype([("token", "<u4"), ("held", "u1")])
+EXACT = 128  # numbers of sets are exact below it, and in quarter steps of doubling from there
+SEEN = 1 << 20  # sets that a task remembers, so that it deals out the tokens of equal ones once
 ORDERS = (0x51ED270B9F3C2D15, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
 
 
@@ -49,6 +51,16 @@ def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def held_code(number: np.ndarray) -> np.ndarray:
+    """One byte for the number of sets that hold a token; greater numbers never have smaller codes."""
+    return np.where(number < EXACT, number, np.minimum(EXACT + 4 * np.log2(np.maximum(number, EXACT) / EXACT), 255)).astype(np.uint8)
+
+
+def doublings(code: np.ndarray) -> np.ndarray:
+    """How often one doubles up to the number behind a code."""
+    return np.where(code < EXACT, np.log2(np.clip(code, 1, EXACT)), np.log2(EXACT) + (code.astype(np.int32) - EXACT) // 4).astype(np.int32)
+
+
 def set_sizes(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, set, n_shingles) of each row of docs(doc_id, text)."""
 
@@ -63,18 +75,26 @@ def set_sizes(docs: DataFrame, size: int) -> DataFrame:
 
 
 def dealt_tokens(docs: DataFrame, size: int, bits: int) -> DataFrame:
-    """Tokens of the sets by the leading bits of their hashes: a row holds those of many documents, packed as bytes."""
+    """Tokens of the sets by the leading bits of their hashes: a row holds those of many documents, packed as bytes.
+
+    Most copies of a set in the same task are left out, which changes nothing: sets are counted once each.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in slices(batches, "text", 1 << 20):
             hashes, bounds = shingle_sets(batch["text"], size)
+            sets = fingerprints(hashes, bounds)
+            if len(seen) > SEEN:
+                seen.clear()
+            fresh = np.array([x not in seen and not seen.add(x) for x in sets.tolist()], bool)
             doc = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(bounds))
+            hashes, doc = hashes[fresh[doc]], doc[fresh[doc]]
             bucket = (hashes >> np.uint64(TOKEN_BITS - bits)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             bucket, doc, low = bucket[order], doc[order], hashes[order].astype(np.uint32)
             run = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(doc, prepend=-1))  # tokens of one document in one bucket
             own = np.flatnonzero(np.diff(bucket[run], prepend=-1))
-            sets = fingerprints(hashes, bounds)
             runs = np.append(own, len(run))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[run[own]]), binaries(sets[doc[run]], runs),
@@ -99,7 +119,7 @@ def shared_tokens(dealt: DataFrame) -> DataFrame:
         order = np.flatnonzero(held > 1)
         order = order[np.argsort(own[order], kind="stable")]
         own, cells = own[order], np.zeros(len(order), CELL)
-        cells["token"], cells["held"] = token[order], np.minimum(held[order], 0xFFFF)
+        cells["token"], cells["held"] = token[order], held_code(held[order])
         first = np.flatnonzero(np.diff(own.astype(np.int64), prepend=-1))
         return pa.table({"set": sets[own[first]], "bucket": pa.array([key[0].as_py()] * len(first), pa.int32()), "packed": binaries(cells, np.append(first, len(own)))})
 
@@ -107,7 +127,7 @@ def shared_tokens(dealt: DataFrame) -> DataFrame:
 
 
 def unpack(parts: list) -> tuple[np.ndarray, np.ndarray]:
-    """The shared tokens of a set and the number of sets that hold each."""
+    """The shared tokens of a set and the code of the number of sets that hold each."""
     cells = [np.frombuffer(x["packed"], CELL) for x in parts]
     return np.concatenate([c["token"].astype(np.uint64) | np.uint64(x["bucket"]) << np.uint64(32) for c, x in zip(cells, parts, strict=True)]), np.concatenate([c["held"] for c in cells])
 
@@ -125,7 +145,7 @@ def prefix_tokens(sets: DataFrame, percent: int) -> DataFrame:
                 tokens, held = unpack(parts)
                 most = size - -(-percent * size // 100) + 1 - (size - len(tokens))
                 for i, seed in enumerate(ORDERS):
-                    step = held if i == 0 else np.log2(held).astype(np.int32)
+                    step = held if i == 0 else doublings(held)
                     first = tokens[np.lexsort((mix(tokens ^ np.uint64(seed)), step))[:most]].view(np.int64)
                     found.append((np.full(len(first), i, np.int32), first, np.full(len(first), name)))
             if found:

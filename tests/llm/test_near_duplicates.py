@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from crawlkit.llm import near_duplicates as nd
@@ -68,3 +69,10 @@ def test_very_long_text(spark):
     docs = spark.createDataFrame([(1, text), (2, text + " end"), (3, "x" * 1_000_000)], "doc_id long, text string")
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in nd.near_duplicates(docs).collect()} == {
         (1, 199_996, 1), (2, 199_997, 1), (3, 1, 3)}
+
+
+def test_codes_of_numbers_keep_their_order():
+    numbers = np.unique(np.concatenate([np.arange(1, 3000), 2 ** np.arange(40), 3 ** np.arange(24)]))
+    codes = nd.held_code(numbers)
+    assert (np.diff(codes.astype(int)) >= 0).all() and (codes[:127] == numbers[:127]).all()
+    assert (np.diff(nd.doublings(codes)) >= 0).all() and (nd.doublings(codes[:2999]) == np.floor(np.log2(numbers[:2999]))).all()
