@@ -76,3 +76,11 @@ def test_codes_of_numbers_keep_their_order():
     codes = nd.held_code(numbers)
     assert (np.diff(codes.astype(int)) >= 0).all() and (codes[:127] == numbers[:127]).all()
     assert (np.diff(nd.doublings(codes)) >= 0).all() and (nd.doublings(codes[:2999]) == np.floor(np.log2(numbers[:2999]))).all()
+
+
+def test_rows_do_not_multiply_with_buckets(spark):
+    """Texts that share tokens in nearly all buckets are sent in a row for each bucket and group, not for each text."""
+    texts = made_up_texts(4, groups=40, copies=20)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for bits in (0, 3):
+        assert nd.shared_tokens(nd.dealt_tokens(docs, 5, bits), bits).count() <= 2 ** bits * 2 ** (bits + 1)
