@@ -134,19 +134,20 @@ def influence(edges: DataFrame, path: str, error: float = 5e-4) -> DataFrame:
     for the whole graph.  y is summed up from what each further step along the edges adds.  As steps only add, and
     the share that a step adds to any node never grows, the largest share of the last step and the shrinking total
     bound what is still missing; the loop ends when that is below ``error`` of every score.  Every few steps are
-    written to ``path``, so a lost executor repeats only those.
+    written to ``path``, so a lost executor repeats only those.  All joins merge sorted rows: each side grows with the
+    graph, and many broadcasts of one, step after step, would all pass through the driver.
     """
     edges = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
     out = edges.groupBy("src").agg((F.lit(DAMPING) / F.count(F.lit(1))).alias("part"))
-    parts = write_parquet(edges.join(out, "src"), f"{path}-edges")
+    parts = write_parquet(edges.join(out.hint("merge"), "src"), f"{path}-edges")
     nodes = parts.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     state, turn = write_parquet(nodes.select("node", F.lit(1.0).alias("y"), F.lit(1.0).alias("added")), f"{path}/0"), 0
     while True:
         turn, more = turn + 1, Observation()
         for _ in range(STEPS_A_JOB):
-            received = parts.join(state.select(F.col("node").alias("src"), "added"), "src").groupBy(F.col("dst").alias("node")).agg(
+            received = parts.join(state.select(F.col("node").alias("src"), "added").hint("merge"), "src").groupBy(F.col("dst").alias("node")).agg(
                 F.sum(F.col("part") * F.col("added")).alias("got"))
-            state = state.join(received, "node", "left").select(
+            state = state.join(received.hint("merge"), "node", "left").select(
                 "node", (F.col("y") + F.coalesce("got", F.lit(0.0))).alias("y"), F.coalesce("got", F.lit(0.0)).alias("added"))
         state = write_parquet(state.observe(more, F.max(F.col("added") / F.col("y")).alias("most"), F.sum("added").alias("total"), F.sum("y").alias("sum")), f"{path}/{turn}")
         most, total = more.get["most"] or 0.0, more.get["total"] or 0.0

@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from crawlkit.operators import graph
 from crawlkit.operators.graph import influence
 from crawlkit.plans import insights, records
 
@@ -80,3 +81,10 @@ def test_topic_experts(spark, sf001, top):
     want = {(topic, i, token, names.get(token), len(v), sum(v)) for topic, by in votes.items()
             for i, (token, v) in enumerate(sorted(by.items(), key=lambda x: (-sum(x[1]), x[0]))[:top], 1)}
     assert {tuple(r) for r in insights.topic_experts(spark, sf001, top).collect()} == want
+
+
+def test_influence_broadcasts_nothing(spark, scratch, monkeypatch):
+    plans, write = [], graph.write_parquet
+    monkeypatch.setattr(graph, "write_parquet", lambda df, path: plans.append(df._jdf.queryExecution().toString()) or write(df, path))
+    influence(spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "c")], "src string, dst string"), f"{scratch}/i")
+    assert len(plans) > 2 and not any("BroadcastHashJoin" in p for p in plans)
