@@ -17,14 +17,19 @@ from crawlkit.llm.repeated_passages import drop_repeated_passages
 from crawlkit.session import run_dir, write_parquet
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+SURE = 0.99  # score from which a found language replaces a given one
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and fill in missing languages, which stay null if no document has one to learn from."""
+    """Drop documents without letters and set the language that each text shows, which decides its batches.
+
+    A given language stays unless the text clearly shows another; it is null if no document has one to learn from.
+    """
     model = learn(docs)
     docs = docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, model, more={c: F.col(c) for c in ("lang", "source", "n_chars")}, keep_text=True)
-    return found.select("doc_id", "text", F.coalesce("lang", F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))).alias("lang"),
+    guess = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
+    return found.select("doc_id", "text", F.when(F.col("score") > SURE, F.col("lang_pred")).otherwise(F.coalesce("lang", guess)).alias("lang"),
                         "source", "n_chars")
 
 
@@ -60,8 +65,8 @@ def without_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put documents of similar length into batches."""
-    return pack_by_length(docs)
+    """Put documents of one language and similar length into batches."""
+    return pack_by_length(docs, group_col="lang")
 
 
 STAGES = [

@@ -41,3 +41,19 @@ def test_near_duplicates_with_shared_and_missing_ids(spark, scratch):
     got = [(r.doc_id, r.text) for r in corpus_pipeline.without_near_duplicates(spark, docs, scratch).collect()]
     assert len(got) == 5 and {(0, copied), (1, own), (None, alone), (2, None)} < set(got)
     assert sum(t in (lost, lost + " more") for _, t in got) == 1
+
+
+def test_batches_follow_the_language_of_the_text(spark, scratch):
+    """Two made-up languages with letters of their own; text 0 carries the label of the other one."""
+    rng = random.Random(2)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
+    texts = [text("abcdefg" if i % 2 else "mnopqrs") for i in range(40)]
+    rows = [(i, t, "xx" if i % 2 or i == 0 else "yy", "s", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.with_language(spark, docs, scratch)
+    assert {r.doc_id: r.lang for r in found.collect()} == {i: "xx" if i % 2 else "yy" for i in range(40)}
+    batches = {}
+    for r in corpus_pipeline.packed(spark, found, scratch).collect():
+        batches.setdefault((r.group, r.bucket, r.batch), []).append(r.doc_id)
+    assert sorted(sum(batches.values(), [])) == list(range(40))
+    assert all({i % 2 for i in ids} == {int(group == "xx")} for (group, _, _), ids in batches.items())
