@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from crawlkit.operators import relevance
 from crawlkit.operators.relevance import best_documents
 from crawlkit.plans import documents, records
 
@@ -51,6 +52,20 @@ def test_best_documents_of_all_pairs(spark, scratch, n, k):
     same(got.collect(), ranked(queries, docs, k))
 
 
+def test_best_documents_in_several_tasks_without_broadcasts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(relevance, "OCCURRENCES", 1000, raising=False)
+    monkeypatch.setattr(relevance, "QUERIES", 30, raising=False)
+    plans, write = [], relevance.write_parquet
+    monkeypatch.setattr(relevance, "write_parquet", lambda df, path: plans.append(df._jdf.queryExecution().toString()) or write(df, path))
+    rng = random.Random(5)
+    words = lambda most: [f"w{rng.randint(0, 30)}" for _ in range(rng.randint(0, most))]
+    docs, queries = {f"d{i:03}": words(20) for i in range(200)}, {i: words(6) for i in range(60)}
+    got = best_documents(spark.createDataFrame(list(queries.items()), "query long, terms array<string>"),
+                         spark.createDataFrame(list(docs.items()), "doc string, terms array<string>"), 7, f"{scratch}/r")
+    same(got.collect(), ranked(queries, docs, 7))
+    assert not any("BroadcastHashJoin" in p for p in (*plans, got._jdf.queryExecution().toString()))
+
+
 def terms(text: str | None) -> list[str]:
     out = []
     for run in re.findall(r"[一-鿿㐀-䶿々〇]+|[^\W_一-鿿㐀-䶿々〇]+", (text or "").lower()):
